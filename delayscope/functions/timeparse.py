@@ -11,11 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO local date-time as sent in messages, with up to six fractional digits.
-ISO_LOCAL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+# Patterns end in \z so that a trailing line break does not pass.
+ISO_LOCAL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 # A zero-padded calendar date.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Hour and minute of the delay log, one or two digits each.
-LOG_TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})$"
+LOG_TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def parse_iso_local(text: Column) -> Column:

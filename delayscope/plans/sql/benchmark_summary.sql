@@ -1,0 +1,4 @@
+-- Volume, throughput, latency percentiles and detection quality in one row.
+SELECT (SELECT count(*) FROM scored_events) AS total, t.events, t.seconds, t.events_per_sec,
+  l.p50, l.p95, q.tp, q.fp, q.fn, q.precision, q.recall
+FROM ({throughput}) t, ({latency_percentiles}) l, ({detection_quality}) q
