@@ -25,14 +25,14 @@ def _counts(*extra):
     return [F.count(F.lit(1)).alias("events"), count_true(F.col("is_anomaly")).alias("anomalies"), *extra]
 
 
-def station_hotspots(scored: DataFrame, coords: DataFrame) -> DataFrame:
-    """Per station: events, anomalies, rate and mean delay, with coordinates.
+def hotspot_counts(scored: DataFrame) -> DataFrame:
+    """Per station (null included): events, anomalies and mean delay."""
+    return scored.groupBy("station").agg(*_counts(F.avg("delay_min").alias("_avg")))
 
-    Stations without coordinates (and a null station) are dropped. Ordered
-    by anomalies descending, then station.
-    """
-    agg = scored.groupBy("station").agg(*_counts(F.avg("delay_min").alias("_avg")))
-    located = agg.join(broadcast_if_small(coords.select("station", "lat", "lon")), "station", "inner")
+
+def finish_hotspots(counts: DataFrame, coords: DataFrame) -> DataFrame:
+    """Keep stations with coordinates, round rate and mean delay, order by anomalies."""
+    located = counts.join(broadcast_if_small(coords.select("station", "lat", "lon")), "station", "inner")
     return located.select(
         "station", "events", "anomalies",
         percent_rate(F.col("anomalies"), F.col("events")).alias("rate"),
@@ -41,6 +41,16 @@ def station_hotspots(scored: DataFrame, coords: DataFrame) -> DataFrame:
     ).orderBy(F.desc("anomalies"), F.asc("station"))
 
 
+def station_hotspots(scored: DataFrame, coords: DataFrame) -> DataFrame:
+    """Per station: events, anomalies, rate and mean delay, with coordinates.
+
+    Stations without coordinates (and a null station) are dropped. Ordered
+    by anomalies descending, then station. The join runs on the aggregated,
+    station-sized rows.
+    """
+    return finish_hotspots(hotspot_counts(scored), coords)
+
+
 def hotspot_severity(hotspots: DataFrame) -> DataFrame:
     """Marker radius by anomaly count and hue by rate, scaled to the largest values."""
     whole = Window.partitionBy()
@@ -96,15 +106,24 @@ def event_day_impact(scored: DataFrame) -> DataFrame:
     return _rate_report(scored, F.coalesce(F.col("event"), F.lit(REGULAR_DAY)), "event")
 
 
-def overall_stats(scored: DataFrame) -> DataFrame:
-    """Always one row: total rows, anomalies and mean latency rounded to a whole number."""
+def overall_counts(scored: DataFrame) -> DataFrame:
+    """Row count, anomalies and unrounded mean latency, one row."""
     return scored.agg(
         F.count(F.lit(1)).alias("total"),
         count_true(F.col("is_anomaly")).alias("anomalies"),
-        round_half_up(F.avg("latency_ms"), 0).alias("avg_latency_ms"),
+        F.avg("latency_ms").alias("_avg_latency"),
     )
 
 
+def finish_overall(counts: DataFrame) -> DataFrame:
+    return counts.select("total", "anomalies", round_half_up(F.col("_avg_latency"), 0).alias("avg_latency_ms"))
+
+
+def overall_stats(scored: DataFrame) -> DataFrame:
+    """Always one row: total rows, anomalies and mean latency rounded to a whole number."""
+    return finish_overall(overall_counts(scored))
+
+
 def recent_anomalies(scored: DataFrame, n: int = RECENT_LIMIT) -> DataFrame:
     """The ``n`` latest anomalies by event time; a null time sorts as latest, ties to the larger id."""
     return (

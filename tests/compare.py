@@ -77,7 +77,7 @@ def _key(row):
         if isinstance(v, bool):
             return (1, str(v))
         if isinstance(v, (int, float)):
-            return (2, f"{float(v):+.6e}")
+            return (2, f"{float(v):+.17e}")
         if isinstance(v, dt.datetime):
             return (3, v.isoformat())
         if isinstance(v, dt.date):
