@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "delayscope") -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "delayscope",
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A local session with the settings the jobs are written for.
 
     On a cluster, build the session the usual way and set
     ``spark.checkpoint.dir`` to a shared folder; the jobs read it from there.
     """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -58,7 +62,6 @@ def shared_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="delayscope-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
