@@ -76,15 +76,33 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/jobs/{job}/{uuid.uuid4().hex}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on inputs that arrive as fewer partitions than cores.
+
+    A large table already has many file splits and is left as it is; a
+    small one stored as a single row group would otherwise be parsed by one
+    task. The round-robin repartition costs one shuffle of that small input.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
-    Counting first is the size proof; a larger side is left to Spark's
-    shuffle join (with adaptive skew handling) instead.
+    Counting first is the size proof. The side is persisted before it is
+    counted, so a derived table (an aggregate over the events) is computed
+    once for the check and the join. A larger side is left to Spark's
+    shuffle join, with adaptive skew handling, instead.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    from pyspark import StorageLevel
+
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(kept)
+    return kept
 
 
 _SHIPPED: set[int] = set()

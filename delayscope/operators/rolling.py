@@ -35,6 +35,7 @@ from dataclasses import dataclass
 from typing import Iterator, Sequence
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -279,7 +280,9 @@ class RollingDetector:
         ship_package(self.spark)
         thr = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
         self.pass_cols = [c for c in events.columns]
-        self.events = events.withColumn("_threshold", thr.cast("double"))
+        # The input is read for the per-key counts and again for scoring;
+        # keeping it avoids decoding the messages twice.
+        self.events = events.withColumn("_threshold", thr.cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
         self._rows: DataFrame | None = None
         self._summaries: DataFrame | None = None
 

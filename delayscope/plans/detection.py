@@ -53,10 +53,11 @@ def detector_agreement(events: DataFrame, settings: DetectorSettings = DetectorS
 
     The per-batch verdict needs only each route's mean and deviation, so it
     is computed on the rolling output through a route-sized join instead of
-    joining two event-sized results.
+    joining two event-sized results. The moments come from the decoded
+    events, one row per message, not from the detector's output.
     """
     rolling = rolling_scored(events, settings=settings)
-    moments = route_moments(rolling)
+    moments = route_moments(events.dropDuplicates(["msg_id"]))
     both = batch_scores(rolling, moments, threshold=batch_threshold, zscore="_bz", flag="_batch")
     r, b = F.col("is_anomaly"), F.col("_batch")
     return both.groupBy("route").agg(

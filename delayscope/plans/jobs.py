@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayscope.config import work_dir
+from delayscope.config import spread, work_dir
 from delayscope.operators import batch_zscore as bz
 from delayscope.operators.enrich import context_risk, with_calendar, with_watch_flag, with_weather
 from delayscope.operators.membership import off_route_events
@@ -30,7 +30,7 @@ from delayscope.sources.tables import overwrite_table, read_scored, read_table,
 # -- shared inputs -------------------------------------------------------------
 
 def _raw(spark, folder):
-    return read_table(spark, folder, "delay_messages")
+    return spread(read_table(spark, folder, "delay_messages"))
 
 
 def _decoded(spark, folder):
@@ -75,7 +75,8 @@ def event_json_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Events that arrived after a later-timed event of their route."""
-    return late_arrival_rows(msg.valid_events(_raw(spark, folder)))
+    raw = _raw(spark, folder)
+    return late_arrival_rows(msg.valid_events(raw), bounds_from=raw.select("msg_id"))
 
 
 def route_membership_check(spark: SparkSession, folder: str) -> DataFrame:

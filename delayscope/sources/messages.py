@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delayscope.functions.timeparse import iso_text, parse_iso_local
-from delayscope.schemas import CORRUPT_COLUMN, EVENT_COLUMNS, MESSAGE_JSON_SCHEMA
+from delayscope.schemas import CORRUPT_COLUMN, EVENT_COLUMNS, MESSAGE_JSON_SCHEMA, MESSAGE_KEYS
 
 # Quarantine reasons, in the order the checks are applied.
 REASONS = ["malformed_json", "bad_ts", "missing_route", "bad_delay"]
@@ -33,15 +33,19 @@ def parse_messages(raw: DataFrame) -> DataFrame:
 
     ``reason`` is null for a valid message. Rows are neither removed nor
     de-duplicated here, so the same plan serves batch and streaming inputs.
+    The JSON is parsed once per row inside a generator: a later filter on
+    the derived columns cannot be pushed below it, which would otherwise
+    repeat the parse in every predicate that refers to a field.
     """
     j = F.from_json(
         F.col("msg_value"),
         MESSAGE_JSON_SCHEMA,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN},
     )
-    parsed = raw.withColumn("_j", j)
-    ts_v, route_v, delay_v = F.col("_j.ts"), F.col("_j.route"), F.col("_j.delay_min")
-    malformed = F.col("_j").isNull() | F.col(f"_j.{CORRUPT_COLUMN}").isNotNull()
+    once = raw.select("*", F.inline(F.array(j)))
+    once = once.withColumnsRenamed({k: f"_v_{k}" for k in MESSAGE_KEYS} | {CORRUPT_COLUMN: "_v_corrupt"})
+    ts_v, route_v, delay_v = F.col("_v_ts"), F.col("_v_route"), F.col("_v_delay_min")
+    malformed = F.col("_v_corrupt").isNotNull()
     ts_text = F.when(_json_type(ts_v) == "STRING", F.variant_get(ts_v, "$", "string"))
     ts = parse_iso_local(ts_text)
     route = F.when(_json_type(route_v) == "STRING", F.variant_get(route_v, "$", "string"))
@@ -55,18 +59,19 @@ def parse_messages(raw: DataFrame) -> DataFrame:
         .when(route.isNull(), F.lit("missing_route"))
         .when(~delay_ok, F.lit("bad_delay"))
     )
-    return parsed.select(
-        "*",
+    typed = F.struct(
         ts.alias("ts"),
         route.alias("route"),
-        F.try_variant_get(F.col("_j.station"), "$", "string").alias("station"),
+        F.try_variant_get(F.col("_v_station"), "$", "string").alias("station"),
         delay.alias("delay_min"),
-        F.coalesce(F.try_variant_get(F.col("_j.weather"), "$", "string"), F.lit("unknown")).alias("weather"),
-        F.try_variant_get(F.col("_j.event"), "$", "string").alias("event"),
-        F.coalesce(F.try_variant_get(F.col("_j.injected"), "$", "boolean"), F.lit(False)).alias("injected"),
-        F.try_variant_get(F.col("_j.produced_at_ms"), "$", "double").alias("produced_at_ms"),
+        F.coalesce(F.try_variant_get(F.col("_v_weather"), "$", "string"), F.lit("unknown")).alias("weather"),
+        F.try_variant_get(F.col("_v_event"), "$", "string").alias("event"),
+        F.coalesce(F.try_variant_get(F.col("_v_injected"), "$", "boolean"), F.lit(False)).alias("injected"),
+        F.try_variant_get(F.col("_v_produced_at_ms"), "$", "double").alias("produced_at_ms"),
         reason.alias("reason"),
-    ).drop("_j")
+    )
+    # A second generator computes every derived field once for the filter and the output.
+    return once.select(*raw.columns, F.inline(F.array(typed)))
 
 
 def valid_events(raw: DataFrame) -> DataFrame:
