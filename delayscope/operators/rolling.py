@@ -49,8 +49,11 @@ DEFAULT_THRESHOLD = 3.0
 DEFAULT_CHUNK_ROWS = 2_000_000
 # Rows of the previous chunk replayed to warm up a chunk's baseline.
 DEFAULT_LEAD_ROWS = 5_000
-# Most global arrival-order buckets used to cut keys into chunks.
-MAX_BUCKETS = 4096
+# Most global arrival-order buckets used to cut keys into chunks. A split
+# key keeps at least MIN_BUCKETS_PER_CHUNK buckets per chunk, so a lead-in
+# (a whole number of buckets) stays a small share of a chunk.
+MAX_BUCKETS = 65536
+MIN_BUCKETS_PER_CHUNK = 8
 # Variance at or below this share of the mean square counts as zero.
 FLAT_VARIANCE = 10**12
 
@@ -285,6 +288,9 @@ class RollingDetector:
         self.events = events.withColumn("_threshold", thr.cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
         self._rows: DataFrame | None = None
         self._summaries: DataFrame | None = None
+        # How many chunks were split off and how many rounds rescored a chunk.
+        self.chunks_split = False
+        self.repair_rounds = 0
 
     # -- planning ---------------------------------------------------------
     def _out_schema(self) -> T.StructType:
@@ -314,17 +320,18 @@ class RollingDetector:
             return base, None
         from pyspark.ml.feature import Bucketizer
 
-        buckets = int(min(MAX_BUCKETS, max(16, 8 * math.ceil(max_n / s.chunk_rows))))
+        per_chunk = MIN_BUCKETS_PER_CHUNK
+        buckets = int(min(MAX_BUCKETS, max(2 * per_chunk, per_chunk * math.ceil(max_n / s.chunk_rows))))
         probs = [i / buckets for i in range(1, buckets)]
-        cuts = self.events.approxQuantile(self.order, probs, 1.0 / (4 * buckets))
+        cuts = self.events.approxQuantile(self.order, probs, 1.0 / buckets)
         splits = [-math.inf] + sorted(set(float(c) for c in cuts)) + [math.inf]
         nb = len(splits) - 1
         # Per key: how many global buckets make one chunk, and how many
         # trailing buckets of a chunk feed the next chunk's lead-in.
-        plan = counts.select(
-            *self.keys,
-            F.greatest(F.lit(1), F.floor(F.lit(s.chunk_rows * nb) / F.col("_n"))).cast("int").alias("_stride"),
-            F.greatest(F.lit(1), F.ceil(F.lit(s.lead_rows * nb) / F.col("_n"))).cast("int").alias("_lead_b"),
+        stride = F.greatest(F.lit(per_chunk), F.floor(F.lit(s.chunk_rows * nb) / F.col("_n"))).cast("int")
+        lead = F.ceil(F.lit(s.lead_rows * nb) / F.col("_n")).cast("int")
+        plan = counts.select(*self.keys, stride.alias("_stride"), lead.alias("_lead_b")).withColumn(
+            "_lead_b", F.greatest(F.lit(1), F.least(F.col("_lead_b"), F.floor(F.col("_stride") / 4).cast("int")))
         ).withColumn("_last", F.floor(F.lit(nb - 1) / F.col("_stride")).cast("int"))
         plan = plan.checkpoint(eager=True)
         tagged = self.events.withColumn("_order_d", F.col(self.order).cast("double"))
@@ -361,6 +368,7 @@ class RollingDetector:
             self._rows = scored.where(F.col("_kind") == _ROW)
             self._summaries = scored.where(F.col("_kind") == _SUMMARY)
             return
+        self.chunks_split = True
         # Scored rows feed both the hand-off check and the result: keep them.
         scored = scored.checkpoint(eager=True)
         rows = scored.where(F.col("_kind") == _ROW)
@@ -392,6 +400,7 @@ class RollingDetector:
             frontier = self._frontier(summ).checkpoint(eager=True)
             if frontier.isEmpty():
                 return rows, summ
+            self.repair_rounds += 1
             starts = frontier.select(*self.keys, (F.col("_chunk") + 1).cast("int").alias("_chunk"),
                                      F.col("_end_values").alias("_start_values"))
             targets = broadcast_if_small(starts.select(*group))
@@ -417,6 +426,10 @@ class RollingDetector:
             )
             rows = rows.join(targets, group, "left_anti").unionByName(rescored.where(F.col("_kind") == _ROW))
 
+    def release(self) -> None:
+        """Drop the kept copy of the input once the results have been used."""
+        self.events.unpersist()
+
     def rows(self) -> DataFrame:
         self._run()
         return self._rows.select(*self.pass_cols, "zscore", "is_anomaly")

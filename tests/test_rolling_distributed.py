@@ -44,6 +44,9 @@ def test_split_keys_match_sequential(messages, chunk_rows, lead_rows):
     events, decoded = messages
     det = RollingDetector(events, settings=DetectorSettings(chunk_rows=chunk_rows, lead_rows=lead_rows))
     check(det.rows().toPandas(), brute_force(decoded))
+    assert det.chunks_split
+    if lead_rows == 5:
+        assert det.repair_rounds > 0
     whole = RollingDetector(events).final_state().toPandas().sort_values("route").reset_index(drop=True)
     split = det.final_state().toPandas().sort_values("route").reset_index(drop=True)
     pd.testing.assert_frame_equal(whole, split)
