@@ -11,6 +11,7 @@ from delayscope.functions.context import is_rush_hour
 from delayscope.functions.numeric import confusion_aggs, count_true, precision_recall
 from delayscope.operators.batch_zscore import DEFAULT_BATCH_THRESHOLD, batch_scores, route_moments
 from delayscope.operators.enrich import with_watch_flag
+from delayscope.operators.ordering import runs_of
 from delayscope.operators.rolling import DEFAULT_THRESHOLD, DetectorSettings, RollingDetector
 from delayscope.plans.evaluation import quality_by
 from delayscope.schemas import ROLLING_COLUMNS
@@ -77,6 +78,25 @@ def rolling_baseline_final(events: DataFrame, settings: DetectorSettings = Detec
     )
 
 
+def anomaly_streaks(scored: DataFrame, bounds_from: DataFrame | None = None) -> DataFrame:
+    """Runs of consecutive anomalies per route in arrival order.
+
+    One row per run: route, first and last message, their times, length and
+    the largest score. A run of one is an isolated spike; longer runs look
+    like incidents or a shifted level.
+    """
+    runs = runs_of(scored.select("msg_id", "route", "ts", "zscore", "is_anomaly"), "route", "msg_id",
+                   "is_anomaly", bounds_from=bounds_from)
+    first = F.min_by(F.struct("msg_id", "ts"), F.col("msg_id"))
+    last = F.max_by(F.struct("msg_id", "ts"), F.col("msg_id"))
+    agg = runs.groupBy("route", "_run").agg(
+        first.alias("_f"), last.alias("_l"), F.count(F.lit(1)).alias("length"), F.max("zscore").alias("max_zscore"))
+    return agg.select(
+        "route", F.col("_f.msg_id").alias("start_msg_id"), F.col("_l.msg_id").alias("end_msg_id"),
+        F.col("_f.ts").alias("start_ts"), F.col("_l.ts").alias("end_ts"), "length", "max_zscore",
+    )
+
+
 def context_rate_calibration(events: DataFrame, watch: DataFrame) -> DataFrame:
     """Observed planted-anomaly rate per (watch list, rush hour, weather, event day) cell."""
     cells = with_watch_flag(events, watch).select(
@@ -102,6 +122,6 @@ def delay_log_scores(log_events: DataFrame, threshold: float = DEFAULT_THRESHOLD
 
 __all__ = [
     "rolling_scored", "threshold_sweep", "quality_by_route", "detector_agreement",
-    "rolling_baseline_final", "context_rate_calibration", "delay_log_scores",
+    "rolling_baseline_final", "context_rate_calibration", "delay_log_scores", "anomaly_streaks",
     "confusion_aggs",
 ]

@@ -251,6 +251,18 @@ def top_stations(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_stations(hotspots(spark, folder))
 
 
+def route_station_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Hotspots per (route, station) pair, with whether the pair is in the network table."""
+    return reports.route_station_hotspots(read_scored(spark, folder), read_table(spark, folder, "route_stops"))
+
+
+def anomaly_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive rolling-detector anomalies per route."""
+    raw = _raw(spark, folder)
+    scored = detection.rolling_scored(msg.valid_events(raw))
+    return detection.anomaly_streaks(scored, bounds_from=raw.select("msg_id"))
+
+
 def unmapped_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Stations without coordinates, with their traffic."""
     return reports.unmapped_stations(read_scored(spark, folder), _coords(spark, folder))

@@ -70,6 +70,24 @@ def top_stations(hotspots: DataFrame, n: int = TOP_STATIONS) -> DataFrame:
     return top.select(pos.cast("int").alias("position"), "station", "anomalies", "rate", "avg_delay")
 
 
+def route_station_hotspots(scored: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per (route, station) pair: events, anomalies, rate and mean delay.
+
+    A station served by several routes is split by route, and ``on_route``
+    tells whether the pair is in the network table. Pairs with a null route
+    or station are left out.
+    """
+    agg = (scored.where(F.col("route").isNotNull() & F.col("station").isNotNull())
+           .groupBy("route", "station").agg(*_counts(F.avg("delay_min").alias("_avg"))))
+    pairs = broadcast_if_small(stops.select("route", "station").distinct().withColumn("_hit", F.lit(True)))
+    return agg.join(pairs, ["route", "station"], "left").select(
+        "route", "station", "events", "anomalies",
+        percent_rate(F.col("anomalies"), F.col("events")).alias("rate"),
+        round_half_up(F.col("_avg"), 1).alias("avg_delay"),
+        F.coalesce(F.col("_hit"), F.lit(False)).alias("on_route"),
+    ).orderBy(F.desc("anomalies"), "route", "station")
+
+
 def unmapped_stations(scored: DataFrame, coords: DataFrame) -> DataFrame:
     """Stations the hotspot map drops for lack of coordinates, with their traffic."""
     agg = scored.groupBy("station").agg(*_counts())
