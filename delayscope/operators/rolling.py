@@ -36,7 +36,7 @@ from typing import Iterator, Sequence
 
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -372,7 +372,8 @@ class RollingDetector:
         # Scored rows feed both the hand-off check and the result: keep them.
         scored = scored.checkpoint(eager=True)
         rows = scored.where(F.col("_kind") == _ROW)
-        summ = self._summary_table(scored).join(broadcast_if_small(last), self.keys, "inner")
+        summ = (self._summary_table(scored).join(broadcast_if_small(last), self.keys, "inner")
+                .withColumn("_start_fixed", F.lit(False)))
         self._rows, self._summaries = self._repair(prepared, rows, summ.checkpoint(eager=True), last)
 
     def _summary_table(self, scored: DataFrame) -> DataFrame:
@@ -382,18 +383,36 @@ class RollingDetector:
         )
 
     def _frontier(self, summ: DataFrame) -> DataFrame:
-        """Per key, the first chunk whose successor did not start from its end state."""
-        bad = summ.where(~F.col("_handoff_ok") & (F.col("_chunk") < F.col("_last")))
-        first = bad.groupBy(*self.keys).agg(F.min("_chunk").alias("_chunk"))
-        return first.join(summ.select(*self.keys, "_chunk", "_end_values"), self.keys + ["_chunk"], "inner")
+        """Per key, the first chunk whose start state is not known to be right.
+
+        A chunk started right when it is the key's first chunk with rows, or
+        when it was rescored from its predecessor's end, or when its
+        predecessor is the chunk just before it and that predecessor's
+        hand-off check passed. A key may have no rows in some chunks (a quiet
+        period); the predecessor is then the last chunk that has rows, and
+        the chunk after the gap warmed up on nothing, so it is rescored.
+        """
+        w = Window.partitionBy(*self.keys).orderBy("_chunk")
+        linked = summ.select(
+            *self.keys, "_chunk", "_start_fixed",
+            F.lag("_chunk").over(w).alias("_prev"),
+            F.lag("_handoff_ok").over(w).alias("_prev_ok"),
+            F.lag("_end_values").over(w).alias("_prev_end"),
+        )
+        suspect = linked.where(
+            ~F.col("_start_fixed") & F.col("_prev").isNotNull()
+            & ((F.col("_prev") != F.col("_chunk") - 1) | ~F.col("_prev_ok"))
+        )
+        first = suspect.groupBy(*self.keys).agg(F.min("_chunk").alias("_chunk"))
+        return first.join(suspect.select(*self.keys, "_chunk", "_prev_end"), self.keys + ["_chunk"], "inner")
 
     def _repair(self, prepared: DataFrame, rows: DataFrame, summ: DataFrame,
                 last: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Rescore chunks whose lead-in did not reproduce the true start state.
+        """Rescore chunks whose start state may be wrong, first ones first.
 
-        Each round takes, per key, the first chunk ``j`` whose hand-off
-        failed; chunks up to ``j`` are exact, so chunk ``j + 1`` is scored
-        again from ``j``'s end state. Every chunk is rescored at most once.
+        Each round takes, per key, the first chunk whose start is not known
+        to be right; every chunk before it is exact, so it is scored again
+        from its predecessor's end state. Every chunk is rescored at most once.
         """
         group = self.keys + ["_chunk"]
         while True:
@@ -401,8 +420,7 @@ class RollingDetector:
             if frontier.isEmpty():
                 return rows, summ
             self.repair_rounds += 1
-            starts = frontier.select(*self.keys, (F.col("_chunk") + 1).cast("int").alias("_chunk"),
-                                     F.col("_end_values").alias("_start_values"))
+            starts = frontier.select(*group, F.col("_prev_end").alias("_start_values"))
             targets = broadcast_if_small(starts.select(*group))
             no_start = F.lit(None).cast(T.ArrayType(T.DoubleType()))
             own = (prepared.where(F.col("_in") != _IN_LEAD).join(targets, group, "left_semi")
@@ -414,16 +432,9 @@ class RollingDetector:
                 F.lit(False).alias("_feeds"), "_start_values",
             )
             rescored = self._score(own.unionByName(state_rows)).checkpoint(eager=True)
-            fixed = broadcast_if_small(frontier.select(*group).withColumn("_fixed", F.lit(True)))
-            new_summ = self._summary_table(rescored).join(broadcast_if_small(last), self.keys, "inner")
-            summ = (
-                summ.join(targets, group, "left_anti")
-                .join(fixed, group, "left")
-                .withColumn("_handoff_ok", F.col("_handoff_ok") | F.coalesce(F.col("_fixed"), F.lit(False)))
-                .drop("_fixed")
-                .unionByName(new_summ)
-                .checkpoint(eager=True)
-            )
+            new_summ = (self._summary_table(rescored).join(broadcast_if_small(last), self.keys, "inner")
+                        .withColumn("_start_fixed", F.lit(True)))
+            summ = summ.join(targets, group, "left_anti").unionByName(new_summ).checkpoint(eager=True)
             rows = rows.join(targets, group, "left_anti").unionByName(rescored.where(F.col("_kind") == _ROW))
 
     def release(self) -> None:

@@ -74,3 +74,22 @@ def test_threshold_per_key_and_copies(spark):
         want = score_sequence(vals, threshold=t)
         assert list(g.is_anomaly) == [a for _, a in want]
         assert list(g.zscore) == pytest.approx([z for z, _ in want])
+
+
+def test_quiet_period_leaves_empty_chunks(spark):
+    # Made-up rows: a steady key spreads the arrival-order buckets; a bursty key
+    # sends rows only at the start and at the end, so its middle chunks are empty.
+    import random
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(6000):
+        rows.append(("steady", i * 10, round(max(0.0, rng.gauss(3, 1.5)), 1)))
+    for i in list(range(0, 400)) + list(range(5600, 6000)):
+        x = rng.uniform(25, 60) if rng.random() < 0.03 else round(max(0.0, rng.gauss(5, 2)), 1)
+        rows.append(("bursty", i * 10 + 5, x))
+    df = spark.createDataFrame(rows, "route string, msg_id long, delay_min double")
+    det = RollingDetector(df, settings=DetectorSettings(chunk_rows=200, lead_rows=40))
+    got = det.rows().toPandas()
+    assert det.chunks_split
+    check(got, brute_force(pd.DataFrame(rows, columns=["route", "msg_id", "delay_min"])))
