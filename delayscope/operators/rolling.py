@@ -104,8 +104,10 @@ class RollingBaseline:
             return 0.0
         unit = 1 << self.scale
         mean = s / (n * unit)
-        var = spread / (n * n * unit * unit)
-        return (x - mean) / math.sqrt(var)
+        sd = math.sqrt(spread / (n * n * unit * unit))
+        if sd == 0.0:
+            return 0.0  # a positive variance too small for a double: no score
+        return (x - mean) / sd
 
     def step(self, x: float, threshold: float) -> tuple[float, bool]:
         """Score ``x``, then let it join the baseline unless it is an anomaly."""
