@@ -14,6 +14,39 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+# Settings the jobs are written for on a large cluster. Adaptive execution
+# re-plans joins from measured sizes, splits skewed join partitions and
+# merges small shuffle partitions; partitions are sized so a task's share of
+# a shuffle (about 256 MB) fits executor memory, and the initial shuffle
+# partition count is high so the adaptive merge, not a guess, picks the
+# final count. Arrow batches stay small so Python workers hold few rows.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def cluster_session(app: str = "delayscope", **extra: str) -> SparkSession:
+    """A session with ``CLUSTER_SETTINGS``; the master and resources come from spark-submit.
+
+    ``spark.checkpoint.dir`` must name a folder all executors share.
+    """
+    builder = SparkSession.builder.appName(app)
+    for key, value in {**CLUSTER_SETTINGS, **extra}.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "delayscope",
                   checkpoint_dir: str | None = None) -> SparkSession:
     """A local session with the settings the jobs are written for.
