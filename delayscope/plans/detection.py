@@ -119,9 +119,3 @@ def delay_log_scores(log_events: DataFrame, threshold: float = DEFAULT_THRESHOLD
                           threshold=threshold, settings=settings)
     return det.rows().select("log_row", "route", "zscore", "is_anomaly")
 
-
-__all__ = [
-    "rolling_scored", "threshold_sweep", "quality_by_route", "detector_agreement",
-    "rolling_baseline_final", "context_rate_calibration", "delay_log_scores", "anomaly_streaks",
-    "confusion_aggs",
-]
