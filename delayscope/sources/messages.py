@@ -45,33 +45,29 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     once = raw.select("*", F.inline(F.array(j)))
     once = once.withColumnsRenamed({k: f"_v_{k}" for k in MESSAGE_KEYS} | {CORRUPT_COLUMN: "_v_corrupt"})
     ts_v, route_v, delay_v = F.col("_v_ts"), F.col("_v_route"), F.col("_v_delay_min")
-    malformed = F.col("_v_corrupt").isNotNull()
-    ts_text = F.when(_json_type(ts_v) == "STRING", F.variant_get(ts_v, "$", "string"))
-    ts = parse_iso_local(ts_text)
-    route = F.when(_json_type(route_v) == "STRING", F.variant_get(route_v, "$", "string"))
-    delay = F.when(
-        _json_type(delay_v).rlike(_NUMERIC_TYPES), F.try_variant_get(delay_v, "$", "double")
-    )
-    delay_ok = delay.isNotNull() & ~F.isnan(delay) & (F.abs(delay) != F.lit(float("inf")))
-    reason = (
-        F.when(malformed, F.lit("malformed_json"))
-        .when(ts.isNull(), F.lit("bad_ts"))
-        .when(route.isNull(), F.lit("missing_route"))
-        .when(~delay_ok, F.lit("bad_delay"))
-    )
-    typed = F.struct(
-        ts.alias("ts"),
-        route.alias("route"),
+    # A second generator reads every field out of its variant exactly once.
+    fields = F.struct(
+        F.col("_v_corrupt").isNotNull().alias("_malformed"),
+        F.when(_json_type(ts_v) == "STRING", F.variant_get(ts_v, "$", "string")).alias("_ts_text"),
+        F.when(_json_type(route_v) == "STRING", F.variant_get(route_v, "$", "string")).alias("route"),
         F.try_variant_get(F.col("_v_station"), "$", "string").alias("station"),
-        delay.alias("delay_min"),
+        F.when(_json_type(delay_v).rlike(_NUMERIC_TYPES), F.try_variant_get(delay_v, "$", "double")).alias("delay_min"),
         F.coalesce(F.try_variant_get(F.col("_v_weather"), "$", "string"), F.lit("unknown")).alias("weather"),
         F.try_variant_get(F.col("_v_event"), "$", "string").alias("event"),
         F.coalesce(F.try_variant_get(F.col("_v_injected"), "$", "boolean"), F.lit(False)).alias("injected"),
         F.try_variant_get(F.col("_v_produced_at_ms"), "$", "double").alias("produced_at_ms"),
-        reason.alias("reason"),
     )
-    # A second generator computes every derived field once for the filter and the output.
-    return once.select(*raw.columns, F.inline(F.array(typed)))
+    read = once.select(*raw.columns, F.inline(F.array(fields)))
+    typed = read.withColumn("ts", parse_iso_local(F.col("_ts_text")))
+    delay = F.col("delay_min")
+    delay_ok = delay.isNotNull() & ~F.isnan(delay) & (F.abs(delay) != F.lit(float("inf")))
+    reason = (
+        F.when(F.col("_malformed"), F.lit("malformed_json"))
+        .when(F.col("ts").isNull(), F.lit("bad_ts"))
+        .when(F.col("route").isNull(), F.lit("missing_route"))
+        .when(~delay_ok, F.lit("bad_delay"))
+    )
+    return typed.select(*raw.columns, *[c for c in EVENT_COLUMNS if c != "msg_id"], reason.alias("reason"))
 
 
 def valid_events(raw: DataFrame) -> DataFrame:
