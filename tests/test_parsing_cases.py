@@ -21,6 +21,7 @@ def log_rows(spark, cases):
 
 
 def test_delay_log_rules(spark):
+    # Made-up delay-log rows covering each validity rule.
     cases = [
         ("2024-01-05", "07:05", "Line A", "4"),
         ("2024-01-05T00:00:00", "7:05", "Line A", " 4.5 "),
@@ -68,6 +69,7 @@ def test_weather_classification(spark, snow, precip, code, want):
 
 
 def test_archive_flatten_and_lookup(spark):
+    # Made-up archive responses: overlapping fetches, a repeated hour, uneven arrays.
     hourly = "struct<time:array<string>,snowfall:array<double>,precipitation:array<double>,weather_code:array<int>>"
     rows = [
         (1, dt.datetime(2024, 1, 2), {"time": ["2024-01-01T00:00", "2024-01-01T01:00", "2024-01-01T01:00"],
@@ -93,6 +95,7 @@ def test_calendar_keys(spark):
     assert sorted(r.day_key for r in calendar_rejects(df).collect()) == ["2024-01-02", "2024-02-30", "2024-3-23"]
 
 
+# Made-up event messages for the test: valid ones and one per rejection rule.
 MESSAGES = [
     (1, '{"ts": "2024-01-01T07:00:00", "route": "R", "station": "S", "delay_min": 3.5, "weather": "snow", '
         '"event": "Holiday", "injected": true, "produced_at_ms": 10.0}'),

@@ -10,6 +10,7 @@ COLS = ("id long, ts timestamp_ntz, route string, station string, delay_min doub
         "event string, zscore double, is_anomaly boolean, injected boolean, latency_ms double, "
         "produced_at_ms double, scored_at_ms double")
 
+# Made-up scored rows for the test.
 ROWS = [
     (1, dt.datetime(2024, 1, 1, 7, 0), "L1", "Alpha", 2.0, "snow", "Holiday", -1.0, False, False, 10.0),
     (2, dt.datetime(2024, 1, 1, 7, 30), "L1", "Alpha", 40.0, "snow", "Holiday", 37.0, True, True, 20.0),
