@@ -29,23 +29,29 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
 
 
+# Texts are built from the timestamp's fields: field extraction on a
+# timestamp_ntz involves no time zone, while date_format would read it in the
+# session zone and move a time that falls in that zone's daylight-saving gap.
+
 def hour_key(ts: Column) -> Column:
     """``YYYY-MM-DDTHH`` of a wall-clock timestamp: the weather lookup key."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH")
+    return F.format_string("%04d-%02d-%02dT%02d", F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts))
+
+
+def second_text(ts: Column) -> Column:
+    """``YYYY-MM-DDTHH:MM:SS`` of a wall-clock timestamp."""
+    return F.format_string("%04d-%02d-%02dT%02d:%02d:%02d", F.year(ts), F.month(ts), F.dayofmonth(ts),
+                           F.hour(ts), F.minute(ts), F.second(ts))
 
 
 def iso_text(ts: Column) -> Column:
     """ISO text of a wall-clock timestamp, with a fraction only when it has one."""
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.regexp_replace(F.date_format(ts, "SSSSSS"), "0+$", "")
+    base = second_text(ts)
+    micros = F.pmod(F.unix_micros(F.to_utc_timestamp(ts, "UTC")), F.lit(1_000_000))
+    frac = F.regexp_replace(F.lpad(micros.cast("string"), 6, "0"), "0+$", "")
     return F.when(frac == "", base).otherwise(F.concat(base, F.lit("."), frac))
 
 
-def second_text(ts: Column) -> Column:
-    """``YYYY-MM-DDTHH:MM:SS`` of a wall-clock timestamp."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-
-
 def epoch_millis_now() -> Column:
     """The current clock in epoch milliseconds, as a double."""
     return F.unix_micros(F.current_timestamp()).cast("double") / F.lit(1000.0)

@@ -15,13 +15,23 @@ DEFAULT_TIME_ZONE = "America/Toronto"
 
 def span_hours(events: DataFrame, time_zone: str = DEFAULT_TIME_ZONE, ts: str = "ts") -> DataFrame:
     """Every wall-clock hour from the earliest to the latest event, gaps skipped."""
-    bounds = events.agg(F.date_trunc("hour", F.min(ts)).alias("lo"), F.date_trunc("hour", F.max(ts)).alias("hi"))
+    def hour_of(c):
+        return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+    bounds = events.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")).select(
+        hour_of(F.col("lo")).alias("lo"), hour_of(F.col("hi")).alias("hi"))
+    # Hour offsets are integers and are added to a timestamp_ntz, which is plain
+    # wall-clock arithmetic; a timestamp sequence would step in the session zone.
+    steps = F.sequence(F.lit(0), F.timestamp_diff("HOUR", F.col("lo"), F.col("hi")).cast("int"))
     hours = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence(F.col("lo"), F.col("hi"), F.expr("INTERVAL 1 HOUR"))).alias("h")
-    )
-    as_ltz = F.col("h").cast("string")
-    round_trip = F.from_utc_timestamp(F.to_utc_timestamp(as_ltz, time_zone), time_zone)
-    exists = F.date_format(round_trip, "yyyy-MM-dd'T'HH") == F.date_format(F.col("h"), "yyyy-MM-dd'T'HH")
+        "lo", F.explode(steps).alias("i")
+    ).select(F.timestamp_add("HOUR", F.col("i"), F.col("lo")).alias("h"))
+    # A wall-clock hour exists when it survives a trip to UTC and back; an hour the
+    # clocks skip comes back shifted. Both conversions stay in timestamp_ntz, so the
+    # session time zone plays no part.
+    zone, utc = F.lit(time_zone), F.lit("UTC")
+    round_trip = F.convert_timezone(utc, zone, F.convert_timezone(zone, utc, F.col("h")))
+    exists = hour_key(round_trip) == hour_key(F.col("h"))
     return hours.where(exists).select(hour_key(F.col("h")).alias("hour_key"))
 
 

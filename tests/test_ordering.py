@@ -55,3 +55,20 @@ def test_late_arrivals_keeps_wall_clock_seconds(spark):
         assert [(r.msg_id, r.lateness_seconds) for r in got] == [(2, 7200.0)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_skipped_hour_is_not_in_the_span_in_any_session_zone(spark):
+    import datetime as dt
+
+    from delayscope.plans.coverage import span_hours
+
+    rows = [(dt.datetime(2024, 3, 10, 0, 30),), (dt.datetime(2024, 3, 10, 4, 10),), (dt.datetime(2024, 3, 31, 3, 0),)]
+    df = spark.createDataFrame(rows, "ts timestamp_ntz")
+    for zone in ("UTC", "Europe/Berlin", "America/Toronto"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            hours = {r.hour_key for r in span_hours(df).collect()}
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert "2024-03-10T02" not in hours and "2024-03-10T03" in hours
+        assert "2024-03-31T02" in hours  # skipped in Berlin, not on this clock
