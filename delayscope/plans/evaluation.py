@@ -41,40 +41,67 @@ def quality_by(scored: DataFrame, keys: Sequence[str], predicted: str = "is_anom
     return counts.select(*cols, "tp", "fp", "fn", *precision_recall())
 
 
-def _value_at_rank(values: DataFrame, rank: int) -> float:
-    """The value at 0-based ``rank`` of the ascending non-null values ``v``."""
+def _pieces(cand: DataFrame) -> tuple[list[float], dict[int, int]]:
+    """Cut candidates into about SELECTION_PIECES sketch-guided pieces; count each piece."""
     from pyspark.ml.feature import Bucketizer
 
-    lo, hi, below = -math.inf, math.inf, 0
-    while True:
-        cand = values.where((F.col("v") >= F.lit(lo)) & (F.col("v") < F.lit(hi))) if (
-            lo != -math.inf or hi != math.inf) else values
+    probs = [i / SELECTION_PIECES for i in range(1, SELECTION_PIECES)]
+    edges = cand.approxQuantile("v", probs, 1.0 / (4 * SELECTION_PIECES))
+    splits = sorted(set([-math.inf, math.inf] + [float(e) for e in edges]))
+    pieces = Bucketizer(splits=splits, inputCol="v", outputCol="p").transform(cand)
+    counts = {int(r["p"]): r["c"] for r in pieces.groupBy("p").agg(F.count(F.lit(1)).alias("c")).collect()}
+    return splits, counts
+
+
+def _within(values: DataFrame, lo: float, hi: float) -> DataFrame:
+    if lo == -math.inf and hi == math.inf:
+        return values
+    return values.where((F.col("v") >= F.lit(lo)) & (F.col("v") < F.lit(hi)))
+
+
+def _values_at_ranks(values: DataFrame, ranks: list[int]) -> dict[int, float]:
+    """Values at 0-based ``ranks`` of the ascending non-null values ``v``.
+
+    All ranks share each narrowing round while they fall in the same
+    candidate range; a range small enough is sorted and read directly.
+    """
+    out: dict[int, float] = {}
+    # Open searches: (lo, hi, values below lo, ranks looked for in [lo, hi)).
+    open_ranges = [(-math.inf, math.inf, 0, sorted(set(ranks)))]
+    while open_ranges:
+        lo, hi, below, wanted = open_ranges.pop()
+        cand = _within(values, lo, hi)
         stats = cand.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx")).first()
         if stats["mn"] == stats["mx"]:
-            return float(stats["mn"])
+            out.update({r: float(stats["mn"]) for r in wanted})
+            continue
         if stats["n"] <= SELECTION_CANDIDATES:
-            return float(cand.orderBy("v").offset(rank - below).limit(1).first()["v"])
-        probs = [i / SELECTION_PIECES for i in range(1, SELECTION_PIECES)]
-        edges = cand.approxQuantile("v", probs, 1.0 / (4 * SELECTION_PIECES))
-        splits = sorted(set([-math.inf, math.inf] + [float(e) for e in edges]))
-        pieces = Bucketizer(splits=splits, inputCol="v", outputCol="p").transform(cand)
-        counts = {int(r["p"]): r["c"] for r in pieces.groupBy("p").agg(F.count(F.lit(1)).alias("c")).collect()}
-        seen = below
+            ordered = cand.orderBy("v")
+            for r in wanted:
+                out[r] = float(ordered.offset(r - below).limit(1).first()["v"])
+            continue
+        splits, counts = _pieces(cand)
+        groups: dict[int, list[int]] = {}
+        seen, piece_start = below, {}
         for p in range(len(splits) - 1):
-            c = counts.get(p, 0)
-            if rank < seen + c:
-                new_lo, new_hi = max(lo, splits[p]), min(hi, splits[p + 1])
-                if (new_lo, new_hi) == (lo, hi):
-                    # Every candidate fell in one piece: peel off the smallest value.
-                    smallest = float(stats["mn"])
-                    equal = cand.where(F.col("v") == F.lit(smallest)).count()
-                    if rank < below + equal:
-                        return smallest
-                    lo, below = math.nextafter(smallest, math.inf), below + equal
-                else:
-                    lo, hi, below = new_lo, new_hi, seen
-                break
-            seen += c
+            piece_start[p] = seen
+            seen += counts.get(p, 0)
+        for r in wanted:
+            p = max(q for q in piece_start if piece_start[q] <= r and counts.get(q, 0) > 0)
+            groups.setdefault(p, []).append(r)
+        for p, rs in groups.items():
+            new_lo, new_hi = max(lo, splits[p]), min(hi, splits[p + 1])
+            if (new_lo, new_hi) == (lo, hi):
+                # Every candidate fell in one piece: peel off the smallest value.
+                smallest = float(stats["mn"])
+                equal = cand.where(F.col("v") == F.lit(smallest)).count()
+                out.update({r: smallest for r in rs if r < below + equal})
+                rest = [r for r in rs if r >= below + equal]
+                if rest:
+                    open_ranges.append((math.nextafter(smallest, math.inf), hi, below + equal, rest))
+            else:
+                open_ranges.append((new_lo, new_hi, piece_start[p], rs))
+    return out
 
 
 def exact_percentiles(df: DataFrame, column: str, quantiles: Sequence[float]) -> list[float | None]:
@@ -85,18 +112,13 @@ def exact_percentiles(df: DataFrame, column: str, quantiles: Sequence[float]) ->
         n = values.count()
         if n == 0:
             return [None for _ in quantiles]
-        cache: dict[int, float] = {}
-
-        def at(rank: int) -> float:
-            if rank not in cache:
-                cache[rank] = _value_at_rank(values, rank)
-            return cache[rank]
-
+        positions = [q * (n - 1) for q in quantiles]
+        ranks = [r for pos in positions for r in (math.floor(pos), math.ceil(pos))]
+        at = _values_at_ranks(values, ranks)
         out = []
-        for q in quantiles:
-            pos = q * (n - 1)
+        for pos in positions:
             lo, hi = math.floor(pos), math.ceil(pos)
-            a, b = at(lo), at(hi)
+            a, b = at[lo], at[hi]
             out.append(a + (b - a) * (pos - lo))
         return out
     finally:
