@@ -52,7 +52,11 @@ def station_hotspots(scored: DataFrame, coords: DataFrame) -> DataFrame:
 
 
 def hotspot_severity(hotspots: DataFrame) -> DataFrame:
-    """Marker radius by anomaly count and hue by rate, scaled to the largest values."""
+    """Marker radius by anomaly count and hue by rate, scaled to the largest values.
+
+    The input is the hotspot report, one row per station with coordinates, so
+    the window over all rows sees at most the coordinate table's size.
+    """
     whole = Window.partitionBy()
     max_count = F.greatest(F.lit(1), F.max("anomalies").over(whole)).cast("double")
     max_rate = F.greatest(F.lit(1.0), F.max("rate").over(whole))
@@ -64,7 +68,10 @@ def hotspot_severity(hotspots: DataFrame) -> DataFrame:
 
 
 def top_stations(hotspots: DataFrame, n: int = TOP_STATIONS) -> DataFrame:
-    """The ``n`` stations with the most anomalies, numbered from 1."""
+    """The ``n`` stations with the most anomalies, numbered from 1.
+
+    The top-n is taken first, so the numbering window sees ``n`` rows.
+    """
     top = hotspots.orderBy(F.desc("anomalies"), F.asc("station")).limit(n)
     pos = F.row_number().over(Window.orderBy(F.desc("anomalies"), F.asc("station")))
     return top.select(pos.cast("int").alias("position"), "station", "anomalies", "rate", "avg_delay")
