@@ -13,13 +13,12 @@ from delayscope.functions.timeparse import hour_key
 DEFAULT_TIME_ZONE = "America/Toronto"
 
 
-def span_hours(events: DataFrame, time_zone: str = DEFAULT_TIME_ZONE, ts: str = "ts") -> DataFrame:
-    """Every wall-clock hour from the earliest to the latest event, gaps skipped."""
-    def hour_of(c):
-        return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+def _hour_of(c):
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
-    bounds = events.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")).select(
-        hour_of(F.col("lo")).alias("lo"), hour_of(F.col("hi")).alias("hi"))
+
+def hours_between(bounds: DataFrame, time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
+    """Every wall-clock hour from ``lo`` to ``hi`` (one-row ``bounds``), gaps skipped."""
     # Hour offsets are integers and are added to a timestamp_ntz, which is plain
     # wall-clock arithmetic; a timestamp sequence would step in the session zone.
     steps = F.sequence(F.lit(0), F.timestamp_diff("HOUR", F.col("lo"), F.col("hi")).cast("int"))
@@ -35,11 +34,23 @@ def span_hours(events: DataFrame, time_zone: str = DEFAULT_TIME_ZONE, ts: str =
     return hours.where(exists).select(hour_key(F.col("h")).alias("hour_key"))
 
 
+def span_hours(events: DataFrame, time_zone: str = DEFAULT_TIME_ZONE, ts: str = "ts") -> DataFrame:
+    """Every wall-clock hour from the earliest to the latest event, gaps skipped."""
+    bounds = events.agg(_hour_of(F.min(ts)).alias("lo"), _hour_of(F.max(ts)).alias("hi"))
+    return hours_between(bounds, time_zone)
+
+
 def weather_gaps(events: DataFrame, lookup: DataFrame, time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
-    """Hours in the span with no lookup entry, and how many events fall in each."""
-    per_hour = events.groupBy(hour_key(F.col("ts")).alias("hour_key")).agg(F.count(F.lit(1)).alias("messages"))
-    hours = span_hours(events, time_zone)
-    missing = hours.join(broadcast_if_small(lookup.select("hour_key")), "hour_key", "left_anti")
-    return missing.join(per_hour, "hour_key", "left").select(
+    """Hours in the span with no lookup entry, and how many events fall in each.
+
+    The events are read once: their per-hour counts are a small table, and
+    the span's first and last hour come from it.
+    """
+    per_hour = broadcast_if_small(events.groupBy(_hour_of(F.col("ts")).alias("h")).agg(
+        F.count(F.lit(1)).alias("messages")).select(hour_key(F.col("h")).alias("hour_key"), "h", "messages"))
+    bounds = per_hour.agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
+    missing = hours_between(bounds, time_zone).join(
+        broadcast_if_small(lookup.select("hour_key")), "hour_key", "left_anti")
+    return missing.join(per_hour.select("hour_key", "messages"), "hour_key", "left").select(
         "hour_key", F.coalesce(F.col("messages"), F.lit(0)).cast("bigint").alias("messages")
     )

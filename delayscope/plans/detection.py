@@ -57,8 +57,10 @@ def detector_agreement(events: DataFrame, settings: DetectorSettings = DetectorS
     joining two event-sized results. The moments come from the decoded
     events, one row per message, not from the detector's output.
     """
-    rolling = rolling_scored(events, settings=settings)
-    moments = route_moments(events.dropDuplicates(["msg_id"]))
+    det = RollingDetector(events.select(*ROLLING_COLUMNS[:8]), settings=settings)
+    rolling = det.rows().select(*ROLLING_COLUMNS)
+    # The detector keeps its decoded input; the moments read that copy.
+    moments = route_moments(det.events.dropDuplicates(["msg_id"]))
     both = batch_scores(rolling, moments, threshold=batch_threshold, zscore="_bz", flag="_batch")
     r, b = F.col("is_anomaly"), F.col("_batch")
     return both.groupBy("route").agg(
