@@ -8,6 +8,8 @@ any length is covered by merging them. Only DataFrame expressions are used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ from delayscope.llm.columns import free_name
 LINES = 3
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, not again for every element it's used for."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _windows(lines: Column) -> Column:
     """Two hashes of every window of lines, which together tell windows apart at any scale."""
     starts = F.when(F.size(lines) >= LINES, F.sequence(F.lit(0), F.size(lines) - LINES)).otherwise(
@@ -51,7 +58,7 @@ def dedup_lines(docs: DataFrame, removed: str = "removed_windows") -> DataFrame:
     marked = docs.withColumn(mark, F.xxhash64("text"))
     place = F.struct("doc_id", mark, at)
     windows = (marked.where(F.instr("text", "\n") > 0)
-               .select("doc_id", mark, F.posexplode(_windows(F.split("text", "\n"))).alias(at, "w"))
+               .select("doc_id", mark, F.posexplode(_once(F.split("text", "\n"), _windows)).alias(at, "w"))
                .select("w.a", "w.b", "doc_id", mark, at))
     repeated = (windows.groupBy("a", "b")
                 .agg(F.min(place).alias("first"), F.max(place).alias("last"))
@@ -62,7 +69,7 @@ def dedup_lines(docs: DataFrame, removed: str = "removed_windows") -> DataFrame:
     joined = marked.join(later, marked["doc_id"].eqNullSafe(later["_id"])
                          & (marked[mark] == later["_mark"]), "left")
     text = F.when(F.col(starts).isNull(), F.col("text")).otherwise(
-        _without(F.split("text", "\n"), F.col(starts)))
+        _once(F.split("text", "\n"), lambda lines: _without(lines, F.col(starts))))
     return joined.select(*[text.alias("text") if name == "text" else marked[name] for name in kept],
                          F.size(starts).alias(removed) if removed else F.lit(None))
 
