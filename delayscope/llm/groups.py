@@ -1,21 +1,21 @@
 """Join items into groups by links between them, at any number of items.
 
 ``components`` finds connected components by repeated star contraction.
-``link_buckets`` decides which items that share a bucket are really alike. It
-never compares two items that are in one group already: most members of a
-bucket join the group of its first member at once, and only what is left over
-is compared with the other groups in its buckets.
+``link_buckets`` decides which items that share a bucket are really alike. Most
+members of a bucket join the group of one well-connected member at once. Those
+left over are compared with the whole bucket inside tasks, block by block, so
+that a large bucket is spread out and no list of its pairs is ever made.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Comparisons per item that are made in one go once a bucket's groups are left over.
-LEFTOVER_PAIRS = 20
+BLOCK = 1000     # members of a bucket on each side of a comparison
+COLUMNS = 4096   # elements compared at a time
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -49,46 +49,77 @@ def _rooted(members: DataFrame, roots: DataFrame) -> DataFrame:
         "key", "node", F.coalesce("root", "node").alias("root"))
 
 
-def link_buckets(members: DataFrame, alike: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def alike_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose sets (node, held) have at least this Jaccard similarity."""
+    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("held").alias("x")), "a").join(
+        sets.select(F.col("node").alias("b"), F.col("held").alias("y")), "b")
+    shared = F.size(F.array_intersect("x", "y"))
+    return both.where(shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b")
+
+
+def _local_links(similarity: float):
+    """Links that connect all alike members of a block pair, at most one for each member."""
+    def links(table: pa.Table) -> pa.Table:
+        nodes = table["node"].to_numpy()
+        held = table["held"].combine_chunks()
+        size = np.diff(held.offsets.to_numpy())
+        owner = np.repeat(np.arange(len(nodes)), size)
+        _, element, count = np.unique(held.flatten().to_numpy(), return_inverse=True,
+                                      return_counts=True)
+        several = count[element] > 1  # others can't be shared
+        owner, element = owner[several], np.unique(element[several], return_inverse=True)[1]
+        shared = np.zeros((len(nodes), len(nodes)), dtype=np.float32)
+        for low in range(0, int(element.max(initial=-1)) + 1, COLUMNS):
+            part = np.zeros((len(nodes), COLUMNS), dtype=np.float32)
+            now = (element >= low) & (element < low + COLUMNS)
+            part[owner[now], element[now] - low] = 1
+            shared += part @ part.T
+        alike = shared >= similarity * (size[:, None] + size[None, :] - shared)
+        np.fill_diagonal(alike, True)
+        label = np.arange(len(nodes))
+        while True:  # the least member that each can reach
+            new = np.where(alike, label[None, :], len(nodes)).min(axis=1, initial=len(nodes))
+            if (new == label).all():
+                break
+            label = new
+        linked = np.flatnonzero(label != np.arange(len(nodes)))
+        return pa.table({"a": nodes[linked], "b": nodes[label[linked]]})
+    return links
+
+
+def link_buckets(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """(node, root) for all nodes that are alike, directly or through others.
 
     ``members`` has distinct (key, node) rows, and only keys with several
-    nodes; it is read several times and should be stored. ``alike`` gets pairs
-    (a, b) and returns those that are. No pair of alike nodes that share a key
-    ends up in different groups.
+    nodes; ``sets`` has the elements ``held`` by each node, without repeats.
+    Both are read several times and should be stored. Two alike nodes that
+    share a key always end up in one group.
     """
-    first = members.groupBy("key").agg(F.min("node").alias("lead"))
-    leads = members.join(first, "key").where("node != lead").groupBy(F.col("node").alias("a")).agg(
-        F.min("lead").alias("b"))
-    links = alike(leads).checkpoint()
-    roots = components(links)
-    turn = 0
-    while True:
-        rooted = _rooted(members, roots).checkpoint()
-        split = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                          F.count("*").alias("n")).where("low != high")
-        of_group = rooted.join(split.select("key", "n"), "key").groupBy("key", "root").agg(
-            F.count("*").alias("own"), F.first("n").alias("n"))
-        left = of_group.agg(F.sum(F.col("own") * (F.col("n") - F.col("own"))) / 2).first()[0]
-        if not left:
-            return roots
-        turn += 1
-        rest = rooted.join(split.select("key"), "key")
-        few = left <= LEFTOVER_PAIRS * members.count()
-        if few:
-            other = rest.select("key", F.col("node").alias("other"), F.col("root").alias("root2"))
-        else:  # against one more member of each bucket, another one every time
-            other = rest.groupBy("key").agg(F.min_by(F.struct("node", "root"), F.xxhash64(
-                "node", F.lit(turn))).alias("m")).select(
-                    "key", F.col("m.node").alias("other"), F.col("m.root").alias("root2"))
-        pairs = rest.join(other, "key").where("root != root2").select(
-            F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
-        found = alike(pairs).checkpoint()
-        more = found.count()
-        if more:
-            links = links.union(found).checkpoint()
-            roots = components(links)
-        if few:
-            return roots
-        if not more:
-            turn += 1
+    # A text that others were made from shares more buckets with them than they do.
+    sizes = members.groupBy("key").agg(F.count("*").alias("n"))
+    shared = members.join(sizes, "key").groupBy("node").agg(F.sum("n").alias("shared"))
+    ranked = members.join(shared, "node").select("key", F.struct("shared", "node").alias("lead"))
+    first = ranked.groupBy("key").agg(F.max("lead").alias("lead"))
+    leads = members.join(first, "key").where("node != lead.node").groupBy(F.col("node").alias("a")).agg(
+        F.max("lead").alias("lead"))
+    links = alike_pairs(leads.select("a", F.col("lead.node").alias("b")), sets, similarity).checkpoint()
+
+    rooted = members.join(components(links), "node", "left").select(
+        "key", "node", F.coalesce("root", "node").alias("root")).checkpoint()
+    # Of each bucket with several groups: its main group, and how many are in it and outside.
+    split = (rooted.groupBy("key", "root").agg(F.count("*").alias("own"))
+             .groupBy("key").agg(F.max(F.struct("own", "root")).alias("main"), F.sum("own").alias("n"))
+             .where("n > main.own").select("key", F.col("main.root").alias("main"),
+                                           F.ceil(F.col("main.own") / BLOCK).alias("inner"),
+                                           F.ceil((F.col("n") - F.col("main.own")) / BLOCK).alias("outer")))
+    inside = F.col("root") == F.col("main")
+    block = F.when(inside, F.col("outer") + F.pmod(F.xxhash64("node"), "inner")).otherwise(
+        F.pmod(F.xxhash64("node"), "outer"))
+    last = F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1
+    blocks = (rooted.join(split, "key").withColumn("block", block)
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+              .select("key", "node", F.least("block", "other").alias("low"),
+                      F.greatest("block", "other").alias("high")))
+    more = (blocks.join(sets, "node").groupBy("key", "low", "high")
+            .applyInArrow(_local_links(similarity), "a long, b long"))
+    return components(links.union(more))

@@ -29,8 +29,8 @@ from delayscope.llm.words import ALNUM, LOWER, Texts, find_words, mix, row_spans
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: At a similarity of 0.8 a pair shares at least one of the bands in 99.9 of 100 cases.
-BANDS, BAND_ROWS = 24, 6
+#: A pair shares a band in 99.6 of 100 cases at a similarity of 0.8, in 10 at 0.5.
+BANDS, BAND_ROWS = 30, 8
 #: Document ids that may be sent to all workers.
 BROADCAST_IDS = 1_000_000
 
@@ -131,16 +131,6 @@ def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                          ["node", "held"])
 
 
-def similar_pairs(sets: DataFrame, similarity: float):
-    """A test of pairs (a, b) by the exact Jaccard similarity of their sets (node, held)."""
-    def alike(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(sets.select(F.col("node").alias("a"), F.col("held").alias("x")), "a").join(
-            sets.select(F.col("node").alias("b"), F.col("held").alias("y")), "b")
-        shared = F.size(F.array_intersect("x", "y"))
-        return both.where(shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b")
-    return alike
-
-
 def broadcast_ids(wanted: DataFrame) -> DataFrame:
     """A stored table of ids, to be broadcast in a join if it is short enough."""
     return F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
@@ -173,7 +163,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                        "left_semi").select("node", "text")
             .mapInArrow(_list_shingles, "node long, held array<long>")
             .dropDuplicates(["node"]).checkpoint())
-    roots = link_buckets(members, similar_pairs(sets, SIMILARITY))
+    roots = link_buckets(members, sets, SIMILARITY)
 
     rooted = signed.select("doc_id", "node", F.col("keys").isNull().alias("wordless")).join(
         roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -20,15 +20,15 @@ from pyspark.sql import functions as F
 
 from delayscope.config import ship_package, shared_dir
 from delayscope.llm.groups import link_buckets
-from delayscope.llm.near_dup import SHINGLE, SIMILARITY, broadcast_ids, similar_pairs
+from delayscope.llm.near_dup import SHINGLE, SIMILARITY, broadcast_ids
 from delayscope.llm.words import ALNUM, LOWER, Texts, find_words, mix, shingles, slices, winnow
 
 PARAGRAPH = 20
 SPACING = 32
 HELD = PARAGRAPH - SHINGLE + 1
-#: Two bands of two MinHash values each: 0.94 of the pairs at a similarity of 0.87
-#: (one of the 16 shingles differs), and a passage holds a paragraph for every 16 words.
-BANDS, BAND_ROWS = 2, 2
+#: Two bands of three MinHash values each find all equal paragraphs and nine in ten of those
+#: that differ in one of their 16 shingles; a longer passage has one for every 16 words.
+BANDS, BAND_ROWS = 2, 3
 
 _U = np.uint64
 
@@ -120,7 +120,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     sets = (texts.join(broadcast_ids(holders), "doc_id", "left_semi")
             .mapInArrow(_list_paragraphs(True), "node long, held array<long>")
             .join(broadcast_ids(wanted), "node", "left_semi").dropDuplicates(["node"]).checkpoint())
-    roots = link_buckets(members, similar_pairs(sets, SIMILARITY))
+    roots = link_buckets(members, sets, SIMILARITY)
 
     placed = copies.select("doc_id", "start", "end", "node").distinct().join(roots, "node", "left").select(
         "doc_id", "start", "end", F.coalesce("root", "node").alias("group_id")).checkpoint()
