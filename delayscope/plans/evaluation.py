@@ -109,17 +109,26 @@ def exact_percentiles(df: DataFrame, column: str, quantiles: Sequence[float]) ->
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
     values = values.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = values.count()
+        infinite = F.abs(F.col("v")) == F.lit(math.inf)
+        row = values.agg(F.count(F.lit(1)).alias("n"), count_true(F.isnan("v")).alias("nan"),
+                         count_true(infinite & (F.col("v") < 0)).alias("low"),
+                         count_true(infinite & (F.col("v") > 0)).alias("high")).first()
+        n = row["n"]
         if n == 0:
             return [None for _ in quantiles]
         positions = [q * (n - 1) for q in quantiles]
         ranks = [r for pos in positions for r in (math.floor(pos), math.ceil(pos))]
-        at = _values_at_ranks(values, ranks)
+        # Infinite values and NaN (greatest of all, as Spark sorts it) take the outer ranks.
+        low, high, nan = row["low"] or 0, n - (row["high"] or 0) - (row["nan"] or 0), n - (row["nan"] or 0)
+        finite = values.where(~F.isnan("v") & ~infinite)
+        at = {r: math.nan if r >= nan else math.inf if r >= high else -math.inf for r in ranks}
+        inner = [r - low for r in ranks if low <= r < high]
+        at |= {r + low: v for r, v in (_values_at_ranks(finite, inner) if inner else {}).items()}
         out = []
         for pos in positions:
             lo, hi = math.floor(pos), math.ceil(pos)
             a, b = at[lo], at[hi]
-            out.append(a + (b - a) * (pos - lo))
+            out.append(a if lo == hi or a == b else a + (b - a) * (pos - lo))
         return out
     finally:
         values.unpersist()

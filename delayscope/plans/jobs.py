@@ -10,6 +10,7 @@ return what they wrote.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +43,17 @@ def _lookup(spark, folder):
 
 
 def _calendar(spark, folder):
-    return cal.calendar_lookup(read_table(spark, folder, "calendar_days"))
+    return cal.calendar_lookup(_calendar_days(spark, folder))
+
+
+def _calendar_days(spark, folder):
+    """The stored calendar; one that was never written has no days."""
+    try:
+        return read_table(spark, folder, "calendar_days")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "day_key string, event_name string")
 
 
 def _log_rows(spark, folder):
@@ -140,7 +151,7 @@ def weather_lookup_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def calendar_lookup_load(spark: SparkSession, folder: str) -> DataFrame:
     """Date-to-name calendar lookup; rejected keys are written aside."""
-    days = read_table(spark, folder, "calendar_days")
+    days = _calendar_days(spark, folder)
     base = work_dir(spark, "calendar_lookup_load")
     write_table(cal.calendar_rejects(days), f"{base}/rejects")
     return cal.calendar_lookup(days)

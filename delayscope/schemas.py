@@ -15,8 +15,7 @@ RAW_MESSAGES = T.StructType(
 # Keys of one event message. Every value is parsed as a variant so that the
 # JSON type of each key can be checked before its value is used.
 MESSAGE_KEYS = ["ts", "route", "station", "delay_min", "weather", "event", "injected", "produced_at_ms"]
-CORRUPT_COLUMN = "_corrupt_record"
-MESSAGE_JSON_SCHEMA = ", ".join(f"{k} variant" for k in MESSAGE_KEYS) + f", {CORRUPT_COLUMN} string"
+MESSAGE_JSON_SCHEMA = ", ".join(f"{k}: variant" for k in MESSAGE_KEYS)
 
 # A decoded, valid event.
 EVENT_COLUMNS = ["msg_id", "ts", "route", "station", "delay_min", "weather", "event", "injected", "produced_at_ms"]

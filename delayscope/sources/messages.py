@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delayscope.functions.timeparse import iso_text, parse_iso_local
-from delayscope.schemas import CORRUPT_COLUMN, EVENT_COLUMNS, MESSAGE_JSON_SCHEMA, MESSAGE_KEYS
+from delayscope.schemas import EVENT_COLUMNS, MESSAGE_JSON_SCHEMA, MESSAGE_KEYS
 
 # Quarantine reasons, in the order the checks are applied.
 REASONS = ["malformed_json", "bad_ts", "missing_route", "bad_delay"]
@@ -28,6 +28,16 @@ def _json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def _one_value(text: Column) -> Column:
+    """False for an object followed by more members, which an object around it would take in.
+
+    In an array the same text can't be parsed. Only texts where a member
+    follows a closing brace are looked at again.
+    """
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(",1]")), "array<variant>")
+    return F.when(text.rlike(r'\}\s*,\s*"'), F.coalesce(F.size(items) == 2, F.lit(False))).otherwise(True)
+
+
 def parse_messages(raw: DataFrame) -> DataFrame:
     """Parse ``msg_value`` and derive typed event columns plus a ``reason``.
 
@@ -37,17 +47,18 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     the derived columns cannot be pushed below it, which would otherwise
     repeat the parse in every predicate that refers to a field.
     """
-    j = F.from_json(
-        F.col("msg_value"),
-        MESSAGE_JSON_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN},
-    )
-    once = raw.select("*", F.inline(F.array(j)))
-    once = once.withColumnsRenamed({k: f"_v_{k}" for k in MESSAGE_KEYS} | {CORRUPT_COLUMN: "_v_corrupt"})
+    # The parser stops at the end of the first value. Inside a wrapper the text
+    # must be followed by the wrapper's own end, so nothing can come after it.
+    wrapped = F.from_json(F.concat(F.lit('{"m":'), F.col("msg_value"), F.lit(',"end":1}')),
+                          f"m struct<{MESSAGE_JSON_SCHEMA}>, end int", {"allowSingleQuotes": "false"})
+    once = raw.select("*", F.inline(F.array(wrapped)))
+    whole = F.col("m").isNotNull() & F.col("end").eqNullSafe(1) & _one_value(F.col("msg_value"))
+    once = once.select(*raw.columns, *[F.col("m")[k].alias(f"_v_{k}") for k in MESSAGE_KEYS],
+                       whole.alias("_v_whole"))
     ts_v, route_v, delay_v = F.col("_v_ts"), F.col("_v_route"), F.col("_v_delay_min")
     # A second generator reads every field out of its variant exactly once.
     fields = F.struct(
-        F.col("_v_corrupt").isNotNull().alias("_malformed"),
+        (~F.col("_v_whole")).alias("_malformed"),
         F.when(_json_type(ts_v) == "STRING", F.variant_get(ts_v, "$", "string")).alias("_ts_text"),
         F.when(_json_type(route_v) == "STRING", F.variant_get(route_v, "$", "string")).alias("route"),
         F.try_variant_get(F.col("_v_station"), "$", "string").alias("station"),

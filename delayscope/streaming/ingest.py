@@ -1,9 +1,8 @@
 """Streaming ingest: decode arriving messages into an events sink and a rejects sink.
 
-A message landed twice carries the same id and broker time, so copies are
-dropped with ``dropDuplicatesWithinWatermark`` on ``msg_id``: the state
-only remembers ids within the watermark delay instead of every id ever
-seen. Context enrichment joins the decoded stream with static lookups.
+A message may land twice, and any time late, so copies are dropped by
+``msg_id`` without a time limit: the state store keeps every id seen, and no
+message is lost for being late. Context enrichment joins the decoded stream with static lookups.
 """
 
 from __future__ import annotations
@@ -16,14 +15,10 @@ from delayscope.sources.messages import parse_messages
 from delayscope.schemas import EVENT_COLUMNS
 from delayscope.streaming.rolling_stream import _raise_if_failed
 
-# How long after a message its landed copy may still arrive and be dropped.
-DEFAULT_DEDUPE_DELAY = "1 hour"
 
-
-def parsed_once(messages: DataFrame, dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> DataFrame:
+def parsed_once(messages: DataFrame) -> DataFrame:
     """Parsed messages with landed copies dropped."""
-    deduped = messages.withWatermark("broker_ts", dedupe_delay).dropDuplicatesWithinWatermark(["msg_id"])
-    return parse_messages(deduped)
+    return parse_messages(messages.dropDuplicates(["msg_id"]))
 
 
 def _append(df: DataFrame, path: str, checkpoint: str):
@@ -31,10 +26,9 @@ def _append(df: DataFrame, path: str, checkpoint: str):
             .outputMode("append").trigger(availableNow=True).start())
 
 
-def run_decode_stream(messages: DataFrame, events_sink: str, rejects_sink: str, checkpoint: str,
-                      dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> None:
+def run_decode_stream(messages: DataFrame, events_sink: str, rejects_sink: str, checkpoint: str) -> None:
     """Decode everything available into the two sinks and stop."""
-    parsed = parsed_once(messages, dedupe_delay)
+    parsed = parsed_once(messages)
     q1 = _append(parsed.where(F.col("reason").isNull()).select(*EVENT_COLUMNS), events_sink, f"{checkpoint}/events")
     q2 = _append(parsed.where(F.col("reason").isNotNull()).select("msg_id", "msg_value", "reason"),
                  rejects_sink, f"{checkpoint}/rejects")
@@ -44,9 +38,9 @@ def run_decode_stream(messages: DataFrame, events_sink: str, rejects_sink: str,
 
 
 def run_enrich_stream(messages: DataFrame, weather_lookup: DataFrame, calendar: DataFrame, watch: DataFrame,
-                      sink: str, checkpoint: str, dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> None:
+                      sink: str, checkpoint: str) -> None:
     """Attach watch-list, rush-hour, weather and calendar context and the risk to arriving events."""
-    parsed = parsed_once(messages, dedupe_delay)
+    parsed = parsed_once(messages)
     events = parsed.where(F.col("reason").isNull()).select("msg_id", "ts", "station")
     enriched = context_risk(events, weather_lookup, calendar, watch).select(
         "msg_id", "on_watch", "rush", "weather_lookup", "event_lookup", "risk")

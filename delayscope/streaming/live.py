@@ -20,7 +20,7 @@ from delayscope.plans import reports
 from delayscope.streaming.rolling_stream import _raise_if_failed
 
 
-def _latest_epoch(spark: SparkSession, out: str) -> int | None:
+def _latest_epoch(spark: SparkSession, out: str, before: int | None = None) -> int | None:
     from delayscope.streaming.landing import _hadoop_fs
 
     path, fs = _hadoop_fs(spark, out)
@@ -28,12 +28,15 @@ def _latest_epoch(spark: SparkSession, out: str) -> int | None:
         return None
     epochs = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(path)
               if s.getPath().getName().startswith("epoch=")]
-    return max(epochs) if epochs else None
+    return max((e for e in epochs if before is None or e < before), default=None)
 
 
-def read_published(spark: SparkSession, out: str) -> DataFrame | None:
-    """The most recently published result, or None before the first trigger."""
-    epoch = _latest_epoch(spark, out)
+def read_published(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
+    """The most recently published result, or None before the first trigger.
+
+    With ``before``, only results of earlier triggers count.
+    """
+    epoch = _latest_epoch(spark, out, before)
     return None if epoch is None else spark.read.parquet(f"{out}/epoch={epoch}")
 
 
@@ -69,7 +72,8 @@ def run_live_recent(scored: DataFrame, out: str, checkpoint: str, n: int = repor
 
     def process(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.where(F.col("is_anomaly")).select(*cols)
-        prev = read_published(spark, out)
+        # A trigger that is run again after a crash must not read what it is about to replace.
+        prev = read_published(spark, out, before=batch_id)
         merged = fresh if prev is None else fresh.unionByName(prev.select(*cols))
         top = merged.orderBy(F.desc_nulls_first("ts"), F.desc("id")).limit(n)
         top.write.mode("overwrite").parquet(f"{out}/epoch={batch_id}")
