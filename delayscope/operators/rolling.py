@@ -21,7 +21,7 @@ arrival-order chunks that run in parallel. Each chunk first replays a
 lead-in, the tail of the previous chunk, from an empty baseline. The task of
 the previous chunk checks the hand-off exactly: it replays the same tail from
 empty alongside its real run and compares the two baselines at its end.
-Where they differ, the next chunk is scored again from the true end state,
+Where they differ, the chunks after it are scored again from the true end state,
 and so on until every chunk has started from its true state. The answer is
 exactly the sequential one; only the amount of parallel work depends on the
 data.
@@ -40,7 +40,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from delayscope.config import broadcast_if_small, ship_package
+from delayscope.config import broadcast_if_small, shared_dir, ship_package
 
 DEFAULT_WINDOW = 500
 DEFAULT_MINIMUM = 30
@@ -322,6 +322,7 @@ class RollingDetector:
             return base, None
         from pyspark.ml.feature import Bucketizer
 
+        shared_dir(self.spark)  # split keys are checkpointed
         per_chunk = MIN_BUCKETS_PER_CHUNK
         buckets = int(min(MAX_BUCKETS, max(2 * per_chunk, per_chunk * math.ceil(max_n / s.chunk_rows))))
         probs = [i / buckets for i in range(1, buckets)]
@@ -414,30 +415,54 @@ class RollingDetector:
 
         Each round takes, per key, the first chunk whose start is not known
         to be right; every chunk before it is exact, so it is scored again
-        from its predecessor's end state. Every chunk is rescored at most once.
+        from its predecessor's end state. The same task goes on through the
+        chunks after it: one in the first round, two in the second, then four,
+        and so on. A key whose level shifted for good, where every hand-off
+        fails, thus needs rounds with the logarithm of its chunks only.
         """
-        group = self.keys + ["_chunk"]
         while True:
             frontier = self._frontier(summ).checkpoint(eager=True)
             if frontier.isEmpty():
                 return rows, summ
+            through = F.col("_chunk") + F.lit(2 ** self.repair_rounds - 1)
             self.repair_rounds += 1
-            starts = frontier.select(*group, F.col("_prev_end").alias("_start_values"))
-            targets = broadcast_if_small(starts.select(*group))
-            no_start = F.lit(None).cast(T.ArrayType(T.DoubleType()))
-            own = (prepared.where(F.col("_in") != _IN_LEAD).join(targets, group, "left_semi")
-                   .withColumn("_start_values", no_start))
+            starts = frontier.select(*self.keys, through.cast("int").alias("_chunk"),
+                                     F.col("_prev_end").alias("_start_values"))
+            targets = broadcast_if_small(frontier.select(
+                *[F.col(k).alias(f"_to_{k}") for k in self.keys],
+                F.col("_chunk").alias("_from"), through.cast("int").alias("_through")))
+
+            def hit(df: DataFrame):
+                same = F.lit(True)
+                for k in self.keys:
+                    same = same & (df[k] == F.col(f"_to_{k}"))
+                return same & df["_chunk"].between(F.col("_from"), F.col("_through"))
+
+            # Chunks that are scored together carry the last one's number, and only that one feeds the next.
+            own = prepared.where(F.col("_in") != _IN_LEAD)
+            own = own.join(targets, hit(own), "inner").select(
+                *self.events.columns, F.col("_through").alias("_chunk"), "_in",
+                (F.col("_feeds") & (F.col("_chunk") == F.col("_through"))).alias("_feeds"),
+                F.lit(None).cast(T.ArrayType(T.DoubleType())).alias("_start_values"))
             state_rows = starts.select(
-                *[F.col(c) if c in self.keys else F.lit(None).cast(prepared.schema[c].dataType).alias(c)
-                  for c in self.pass_cols],
+                *[F.col(c) if c in self.keys else self._blank(c) for c in self.pass_cols],
                 F.lit(0.0).alias("_threshold"), "_chunk", F.lit(_IN_STATE).alias("_in"),
                 F.lit(False).alias("_feeds"), "_start_values",
             )
             rescored = self._score(own.unionByName(state_rows)).checkpoint(eager=True)
             new_summ = (self._summary_table(rescored).join(broadcast_if_small(last), self.keys, "inner")
                         .withColumn("_start_fixed", F.lit(True)))
-            summ = summ.join(targets, group, "left_anti").unionByName(new_summ).checkpoint(eager=True)
-            rows = rows.join(targets, group, "left_anti").unionByName(rescored.where(F.col("_kind") == _ROW))
+            summ = summ.join(targets, hit(summ), "left_anti").unionByName(new_summ).checkpoint(eager=True)
+            rows = rows.join(targets, hit(rows), "left_anti").unionByName(rescored.where(F.col("_kind") == _ROW))
+
+    def _blank(self, name: str) -> Column:
+        """What a start-state row holds in an event column.
+
+        Zero in whole-number columns: beside a null, pandas would turn a
+        batch's numbers into doubles, and large ids would lose their last digits.
+        """
+        kind = self.events.schema[name].dataType
+        return F.lit(0 if isinstance(kind, T.IntegralType) else None).cast(kind).alias(name)
 
     def release(self) -> None:
         """Drop the kept copy of the input once the results have been used."""

@@ -93,3 +93,16 @@ def test_quiet_period_leaves_empty_chunks(spark):
     got = det.rows().toPandas()
     assert det.chunks_split
     check(got, brute_force(pd.DataFrame(rows, columns=["route", "msg_id", "delay_min"])))
+
+
+def test_lasting_shift_with_large_ids(spark):
+    # Made-up rows: after a level shift no value is accepted any more, so every hand-off fails.
+    # Ids this large have no exact double.
+    first = 2 ** 55 + 1
+    values = [2.0, 4.0] * 100 + [50.0, 52.0] * 1400
+    rows = [("r", first + i, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "route string, msg_id long, delay_min double")
+    det = RollingDetector(df, settings=DetectorSettings(chunk_rows=100, lead_rows=25))
+    got = det.rows().toPandas()
+    check(got, brute_force(pd.DataFrame(rows, columns=["route", "msg_id", "delay_min"])))
+    assert 2 <= det.repair_rounds <= 6  # about 30 chunks
