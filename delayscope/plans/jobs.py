@@ -14,18 +14,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayscope.config import spread, work_dir
+from delayscope.config import shared_dir, spread, work_dir
 from delayscope.operators import batch_zscore as bz
 from delayscope.operators.enrich import context_risk, with_calendar, with_watch_flag, with_weather
 from delayscope.operators.membership import off_route_events
 from delayscope.operators.ordering import late_arrivals as late_arrival_rows
+from delayscope.operators.rolling import RollingDetector
 from delayscope.plans import detection, evaluation, reports
 from delayscope.plans.coverage import weather_gaps
+from delayscope.plans.delay_files import score_delay_files
+from delayscope.plans.scored_table import repair_context
 from delayscope.sources import calendar as cal
 from delayscope.sources import delay_log as dlog
 from delayscope.sources import messages as msg
 from delayscope.sources import weather as wx
-from delayscope.sources.tables import overwrite_table, read_scored, read_table, write_table
+from delayscope.sources.tables import read_replaced, read_scored, read_table, replace_table, write_table
 
 
 # -- shared inputs -------------------------------------------------------------
@@ -143,10 +146,14 @@ def weather_archive_flatten(spark: SparkSession, folder: str) -> DataFrame:
     return wx.flatten_archive(read_table(spark, folder, "weather_archive"))
 
 
+def stored_weather(spark: SparkSession) -> str:
+    """Where the stored weather lookup is; ``read_replaced`` reads it."""
+    return f"{shared_dir(spark)}/tables/weather_lookup"
+
+
 def weather_lookup_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the hour-to-weather lookup and replace the stored one."""
-    path = f"{work_dir(spark, 'weather_lookup_refresh')}/weather_lookup"
-    return overwrite_table(_lookup(spark, folder), path)
+    return replace_table(_lookup(spark, folder), stored_weather(spark))
 
 
 def calendar_lookup_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,6 +214,23 @@ def delay_log_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def delay_log_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Hotspot report of the delay log, whose station spelling differs from the map's.
+
+    Log stations that match none on the map are written aside.
+    """
+    events = dlog.import_delay_log(_log_rows(spark, folder)).select("log_row", "route", "station", "delay_min")
+    scored = RollingDetector(events, order="log_row").rows()
+    report, unmatched = reports.hotspots_by_plain_name(scored, _coords(spark, folder))
+    write_table(unmatched, f"{work_dir(spark, 'delay_log_hotspots')}/unmatched_stations")
+    return report
+
+
+def delay_files_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay-log files imported, enriched from the JSON lookups beside them, scored and stored."""
+    return score_delay_files(read_table(spark, folder, "source_files"), work_dir(spark, "delay_files_score"))
+
+
 # -- detectors ----------------------------------------------------------------------------
 
 def rolling_zscore(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,6 +358,22 @@ def scored_rows_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(reports.dedupe_scored_rows(read_scored(spark, folder)), work_dir(spark, "scored_rows_dedupe"))
 
 
+def dashboard_reports_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """All dashboard reports from one state of the scored table, stored as JSON ready to serve."""
+    out = work_dir(spark, "dashboard_reports_publish")
+    rows = write_table(reports.dashboard_reports(read_scored(spark, folder), _coords(spark, folder)), f"{out}/rows")
+    reports.report_documents(rows).write.partitionBy("report").text(f"{out}/documents")
+    return rows
+
+
+def scored_context_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the stored weather lookup, then correct the context of the stored events from it."""
+    weather_lookup_refresh(spark, folder)
+    fixed = repair_context(read_scored(spark, folder), read_replaced(spark, stored_weather(spark)),
+                           _calendar(spark, folder))
+    return write_table(fixed, f"{work_dir(spark, 'scored_context_repair')}/scored_events")
+
+
 # -- evaluation ------------------------------------------------------------------------------------
 
 def detection_quality(spark: SparkSession, folder: str) -> DataFrame:

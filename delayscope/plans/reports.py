@@ -8,12 +8,16 @@ aggregated, station-sized result rather than to the events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from delayscope.config import broadcast_if_small
+from delayscope.config import broadcast_if_small, ship_package
 from delayscope.functions.context import is_rush_hour
 from delayscope.functions.numeric import count_true, percent_rate, round_half_up
+from delayscope.functions.timeparse import iso_text
 from delayscope.operators.enrich import with_watch_flag
 
 REGULAR_DAY = "Regular day"
@@ -209,3 +213,84 @@ def dedupe_scored_rows(scored: DataFrame) -> DataFrame:
     cols = [c for c in scored.columns if c != "id"]
     kept = scored.groupBy(*cols).agg(F.min("id").alias("id"))
     return kept.select(*scored.columns)
+
+
+def _plain_name(name: str | None) -> str | None:
+    words = unicodedata.normalize("NFC", name or "").lower().split()
+    if len(words) > 1 and words[-1] == "station":
+        words.pop()
+    return " ".join(words) or None
+
+
+def plain_station(name: Column) -> Column:
+    """A station name without differences of case, spacing, Unicode form and a final "station".
+
+    Blank names give null. Spark has no Unicode normalisation of its own.
+    """
+    return F.pandas_udf(lambda names: pd.Series([_plain_name(x) for x in names], dtype=object), "string")(name)
+
+
+def hotspots_by_plain_name(scored: DataFrame, coords: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The hotspot report for events whose station spelling differs from the map's.
+
+    Also gives the stations that match none on the map, with their events. Of
+    several map stations with one plain name the first by name takes the
+    events. Names are compared after grouping, once for each spelling.
+    """
+    ship_package(scored.sparkSession)
+    counts = scored.groupBy("station").agg(*_counts(F.sum("delay_min").alias("_sum"),
+                                                    F.count("delay_min").alias("_n")))
+    counts = counts.withColumn("_plain", plain_station(F.col("station")))
+    places = (coords.withColumn("_plain", plain_station(F.col("station"))).where("_plain is not null")
+              .groupBy("_plain").agg(F.min(F.struct("station", "lat", "lon")).alias("_place")))
+    joined = counts.join(broadcast_if_small(places), "_plain", "left")
+    found = joined.where("_place is not null").groupBy("_place").agg(
+        F.sum("events").alias("events"), F.sum("anomalies").alias("anomalies"),
+        (F.sum("_sum") / F.sum("_n")).alias("_avg"))
+    report = found.select(
+        "_place.station", "events", "anomalies",
+        percent_rate(F.col("anomalies"), F.col("events")).alias("rate"),
+        round_half_up(F.col("_avg"), 1).alias("avg_delay"), "_place.lat", "_place.lon",
+    ).orderBy(F.desc("anomalies"), F.asc("station"))
+    return report, joined.where("_place is null").select("station", "events")
+
+
+def _json_row(report: DataFrame) -> Column:
+    """A report row as a JSON object: nulls written out, also for numbers that aren't finite."""
+    def value(name: str, kind: str) -> Column:
+        column = F.col(name)
+        if kind == "timestamp_ntz":
+            return iso_text(column)
+        return F.when(F.abs(column) < float("inf"), column) if kind == "double" else column
+    return F.to_json(F.struct(*[value(n, k).alias(n) for n, k in report.dtypes]), {"ignoreNullFields": "false"})
+
+
+def dashboard_reports(scored: DataFrame, coords: DataFrame) -> DataFrame:
+    """All dashboard reports as (report, position, body), with each row's JSON text as the body.
+
+    All of them read one DataFrame, whose files were listed once, so rows that
+    are appended meanwhile are in none of them.
+    """
+    by_rate = F.desc("anomaly_pct")
+    listed = {
+        "hotspots": (station_hotspots(scored, coords), [F.desc("anomalies"), F.asc("station")]),
+        "patterns": (hourly_patterns(scored), [F.asc_nulls_last("hour")]),
+        "weather": (weather_impact(scored), [by_rate, F.asc("weather")]),
+        "events": (event_day_impact(scored), [by_rate, F.asc("event")]),
+        "recent": (recent_anomalies(scored), [F.desc_nulls_first("ts"), F.desc("id")]),
+        "stats": (overall_stats(scored), [F.asc("total")]),
+    }
+    rows = None
+    for name, (report, order) in listed.items():  # reports are short: one row a station, hour or category
+        part = report.select(F.lit(name).alias("report"),
+                             F.row_number().over(Window.orderBy(*order)).alias("position"),
+                             _json_row(report).alias("body"))
+        rows = part if rows is None else rows.union(part)
+    return rows
+
+
+def report_documents(rows: DataFrame) -> DataFrame:
+    """One JSON array per dashboard report, from the rows of ``dashboard_reports``."""
+    ordered = F.array_sort(F.collect_list(F.struct("position", "body")))
+    return rows.groupBy("report").agg(F.concat(
+        F.lit("["), F.array_join(F.transform(ordered, lambda row: row["body"]), ","), F.lit("]")).alias("document"))

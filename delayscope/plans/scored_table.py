@@ -1,4 +1,4 @@
-"""Maintenance of the stored scored-event table: reload and append."""
+"""Maintenance of the stored scored-event table: reload, append and context repair."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delayscope.functions.timeparse import epoch_millis_now
+from delayscope.operators.enrich import with_calendar, with_weather
 from delayscope.operators.rolling import DetectorSettings
 from delayscope.plans.detection import rolling_scored
 from delayscope.schemas import ROLLING_COLUMNS, SCORED_COLUMNS
@@ -52,3 +53,16 @@ def append_scored_events(raw_messages: DataFrame, target: str,
     scored = rolling_scored(events, settings=settings)
     produced = events.select("msg_id", "produced_at_ms").dropDuplicates(["msg_id"])
     return append_table(as_stored_rows(scored, next_id, produced), target)
+
+
+def repair_context(scored: DataFrame, weather: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Stored events with weather and event name corrected from the lookups.
+
+    Where a lookup has nothing for an event's hour or date, the stored value
+    stays. Scores, verdicts and all other columns are kept, as are repeated
+    rows; doing it again changes nothing.
+    """
+    known = with_weather(scored, weather, out="_weather", missing=None)
+    known = with_calendar(known, calendar, out="_event")
+    return known.withColumns({"weather": F.coalesce("_weather", "weather"),
+                              "event": F.coalesce("_event", "event")}).select(*scored.columns)
