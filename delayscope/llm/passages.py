@@ -109,7 +109,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     keyed = found.select("doc_id", "start", "end", "node",
                          F.explode(F.array("band1", "band2")).alias("key"))
     shared = keyed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    copies = keyed.join(shared.where("low != high").select("key"), "key").checkpoint()
+    # Stored first: Spark can split a hot key in a join of two plain inputs, not beside a grouping.
+    shared = shared.where("low != high").select("key").checkpoint()
+    copies = keyed.join(broadcast_ids(shared), "key").checkpoint()
 
     buckets = copies.select("key", "node").distinct()
     several = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
