@@ -128,6 +128,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         "doc_id", "start", "end", F.coalesce("root", "node").alias("group_id")).checkpoint()
     groups = placed.groupBy("group_id").agg(F.min("doc_id").alias("kept_doc_id"),
                                             F.max("doc_id").alias("high"))
-    return (placed.join(groups.where("kept_doc_id != high").drop("high"), "group_id")
+    groups = groups.where("kept_doc_id != high").drop("high").checkpoint()
+    return (placed.join(broadcast_ids(groups), "group_id")
             .select("doc_id", "start", "end", "group_id", "kept_doc_id",
                     (F.col("doc_id") != F.col("kept_doc_id")).alias("removed")))
