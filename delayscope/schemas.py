@@ -12,6 +12,15 @@ RAW_MESSAGES = T.StructType(
     ]
 )
 
+# Records of a topic with several partitions. Offsets repeat across partitions.
+TOPIC_MESSAGES = T.StructType(
+    [
+        T.StructField("topic_partition", T.IntegerType(), False),
+        T.StructField("topic_offset", T.LongType(), False),
+        T.StructField("msg_value", T.StringType()),
+    ]
+)
+
 # Keys of one event message. Every value is parsed as a variant so that the
 # JSON type of each key can be checked before its value is used.
 MESSAGE_KEYS = ["ts", "route", "station", "delay_min", "weather", "event", "injected", "produced_at_ms"]

@@ -44,7 +44,7 @@ def test_streams_keep_late_messages_and_drop_copies(spark, tmp_path):
     _land(spark, folder, [(5, 0), (9, 0), (3, 3), (9, 0), (1, 90)])
     messages = file_stream(spark, folder)
     run_decode_stream(messages, str(tmp_path / "events"), str(tmp_path / "no"), str(tmp_path / "c1"))
-    run_rolling_stream(messages, str(tmp_path / "scored"), str(tmp_path / "no2"), str(tmp_path / "c2"))
+    run_rolling_stream(messages, str(tmp_path / "scored"), str(tmp_path / "c2"))
     for sink in ("events", "scored"):
         assert sorted(r.msg_id for r in spark.read.parquet(str(tmp_path / sink)).collect()) == [1, 3, 5, 9]
 
