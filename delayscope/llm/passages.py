@@ -1,12 +1,15 @@
 """Find passages that several documents share, and group their copies.
 
-Texts are cut into overlapping paragraphs of ``PARAGRAPH`` words that begin at
-places chosen by content: wherever a five-word shingle has the least hash among
-its ``SPACING`` neighbours. Any passage of ``SPACING + PARAGRAPH - 1`` words or
-more, 51 here, therefore holds a paragraph that begins at the same word in every
-copy, wherever it stands in a document. MinHash bands over a paragraph's
-shingles bring likely copies together, the exact Jaccard similarity of their
-shingle sets decides, and connected components are the groups.
+Every run of ``SEED`` words that begins at a place chosen by content is a seed:
+of any ``SPACING`` neighbouring runs, the one with the least hash. Two texts
+with ``SEED + SPACING - 1`` words in a row in common, 25 here, thus have a seed
+in common, wherever the words stand. Passages of 50 words or more whose
+five-word shingles have a Jaccard similarity of 0.8 always hold such a run: each
+break in it costs both of them four shingles or more.
+
+The first document with a seed keeps it. In every other one, seeds that continue
+each other in the same kept text are joined to one stretch, which then grows at
+both ends, word by word, as far as the two texts agree.
 """
 
 from __future__ import annotations
@@ -19,116 +22,196 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delayscope.config import ship_package, shared_dir
-from delayscope.llm.groups import link_buckets
-from delayscope.llm.near_dup import SHINGLE, SIMILARITY, broadcast_ids
-from delayscope.llm.words import ALNUM, LOWER, Texts, find_words, mix, shingles, slices, winnow
+from delayscope.llm.groups import components
+from delayscope.llm.near_dup import broadcast_ids
+from delayscope.llm.words import ALNUM, LOWER, find_words, mix, row_spans, shingles, slices, winnow
 
-PARAGRAPH = 20
-SPACING = 32
-HELD = PARAGRAPH - SHINGLE + 1
-#: Two bands of three MinHash values each find all equal paragraphs and nine in ten of those
-#: that differ in one of their 16 shingles; a longer passage has one for every 16 words.
-BANDS, BAND_ROWS = 2, 3
+SEED = 20
+SPACING = 6
+#: Words beside a stretch that are compared.
+REACH = 40
 
 _U = np.uint64
 
 
-def _paragraphs(texts: Texts):
-    """Shingle hashes of every paragraph (one row each), its text's row and its byte range."""
-    words = find_words(texts, ALNUM, LOWER)
-    hashes, at = shingles(words, SHINGLE)
-    last = len(words.hash) - PARAGRAPH
-    # A paragraph must fit, so shingles too near the end of a text don't begin one.
-    fits = at <= last
-    fits[fits] = words.row[at[fits]] == words.row[at[fits] + PARAGRAPH - 1]
-    begin = np.flatnonzero(fits)
-    begin = begin[winnow(hashes[begin], words.row[at[begin]], SPACING)]
-    first = at[begin]
-    held = hashes[begin[:, None] + np.arange(HELD)]
-    return held, words.row[first], words.start[first], words.end[first + PARAGRAPH - 1]
-
-
-def _keys(held: np.ndarray) -> list[np.ndarray]:
-    """What identifies a paragraph's content, and its bands."""
-    node = np.zeros(len(held), dtype=np.uint64)
-    for j in range(HELD):
-        node = mix(node + held[:, j])
-    keys = [node]
-    for band in range(BANDS):
-        key = np.full(len(held), band + 1, dtype=np.uint64)
-        for j in range(BAND_ROWS):
-            salt = _U(0xA24BAED4963EE407 * (band * BAND_ROWS + j + 1) % 2 ** 64)
-            key = mix(key + mix(held ^ salt).min(axis=1)) if len(held) else key
-        keys.append(key)
-    return [k.view(np.int64) for k in keys]
-
-
-def _characters(texts: Texts, row: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Byte positions of a slice as code point positions in their texts."""
-    before = np.r_[0, np.cumsum((texts.data & 0xC0) != 0x80)]
-    return before[at] - before[texts.bounds[row]]
-
-
-def _list_paragraphs(with_shingles: bool):
-    def paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch.column(1)):
-                held, row, start, end = _paragraphs(part)
-                node, *bands = _keys(held)
-                if with_shingles:
-                    sets = [np.unique(x) for x in held.view(np.int64)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(node), pa.array(sets, pa.list_(pa.int64()))], ["node", "held"])
-                    continue
-                ids = batch.column(0).take(pa.array(part.first + row))
-                start, end = (_characters(part, row, x) for x in (start, end))
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(start, pa.int64()), pa.array(end, pa.int64()), pa.array(node),
-                     *map(pa.array, bands)], ["doc_id", "start", "end", "node", "band1", "band2"])
-    return paragraphs
+def _list_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch.column(2)):
+            words = find_words(part, ALNUM, LOWER)
+            hashes, at = shingles(words, SEED)
+            chosen = winnow(hashes, words.row[at], SPACING)
+            at = at[chosen]
+            row = words.row[at]
+            texts = pa.array(part.first + row)
+            first = row_spans(words.row, len(part))[row]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(texts), batch.column(1).take(texts),
+                 pa.array(at - first, pa.int64()), pa.array(hashes[chosen].view(np.int64))],
+                ["doc_id", "node", "low", "key"])
+
+
+def _join_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches of words that a text has in common with a kept one, from its seeds."""
+    for batch in batches:
+        seeds = batch.column(1)
+        row = np.repeat(np.arange(len(batch)), np.diff(seeds.offsets.to_numpy()))
+        low, lead, lead_low = (x.to_numpy(zero_copy_only=False) for x in seeds.flatten().flatten())
+        order = np.lexsort((low, low - lead_low, lead, row))
+        row, low, lead, lead_low = (x[order] for x in (row, low, lead, lead_low))
+        new = np.ones(len(row), dtype=bool)
+        new[1:] = ((row[1:] != row[:-1]) | (lead[1:] != lead[:-1]) | (low[1:] > low[:-1] + SEED)
+                   | (low[1:] - lead_low[1:] != low[:-1] - lead_low[:-1]))
+        first = np.flatnonzero(new)
+        last = np.r_[first[1:], len(row)] - 1
+        high = low[last] + SEED
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(pa.array(row[first])), *map(pa.array, (
+                low[first], high, lead[first], lead_low[first], lead_low[last] + SEED))],
+            ["node", "low", "high", "lead", "lead_low", "lead_high"])
+
+
+def _lists(values: np.ndarray) -> pa.Array:
+    ends = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.ravel()))
+
+
+def _list_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words before and after each stretch, from the nearest on, and where they begin and end.
+
+    A word is 31 bits of its hash, 0 beyond the text. Stretches of a kept text
+    that overlap or nearly touch are one group.
+    """
+    for batch in batches:
+        for part in slices(batch.column(2)):
+            words = find_words(part, ALNUM, LOWER)
+            spans = row_spans(words.row, len(part))
+            char = np.r_[0, np.cumsum((part.data & 0xC0) != 0x80)]
+            places = batch.column(3).slice(part.first, len(part))
+            row = np.repeat(np.arange(len(part)), np.diff(places.offsets.to_numpy()))
+            kept, low, high = (x.to_numpy(zero_copy_only=False) for x in places.flatten().flatten())
+            order = np.lexsort((low, kept, row))
+            row, kept, low, high = (x[order] for x in (row, kept, low, high))
+            begin, end = spans[row], spans[row + 1]
+            node = batch.column(1).take(pa.array(part.first + row))
+
+            reached = np.maximum.accumulate(high + begin + kept * len(words.hash))
+            new = np.ones(len(row), dtype=bool)
+            new[1:] = ((row[1:] != row[:-1]) | (kept[1:] != kept[:-1])
+                       | ((low + begin + kept * len(words.hash))[1:] > reached[:-1] + 1))
+            opened = low[np.flatnonzero(new)][np.cumsum(new) - 1] if len(row) else low
+            group = mix(node.to_numpy().view(np.uint64) + mix(opened.astype(_U) + _U(1)))
+
+            short = ((words.hash >> _U(33)) | _U(1)).astype(np.int32)
+            step = np.arange(REACH + 1)
+            before, after = (begin + low)[:, None] - step, (begin + high - 1)[:, None] + step
+            told = [np.where(before >= begin[:, None], short[np.maximum(before, 0)], 0)[:, 1:],
+                    np.where(after < end[:, None], short[np.minimum(after, len(short) - 1)], 0)[:, 1:],
+                    char[words.start[np.maximum(before, begin[:, None])]] - char[part.bounds[row]][:, None],
+                    char[words.end[np.minimum(after, end[:, None] - 1)]] - char[part.bounds[row]][:, None]]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(part.first + row)), node, pa.array(kept > 0),
+                 pa.array(low), pa.array(high), pa.array(group.view(np.int64)),
+                 *(_lists(x.astype(np.int32)) for x in told)],
+                ["doc_id", "node", "kept", "low", "high", "group_id", "before", "after", "starts", "ends"])
+
+
+def _agreeing(mine: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The number of equal words at the start of each row."""
+    differ = np.c_[(mine != other) | (mine == 0), np.ones(len(mine), dtype=bool)]
+    return differ.argmax(axis=1)
+
+
+def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        told = {name: batch.column(name).flatten().to_numpy().reshape(len(batch), -1)
+                for name in ("before", "after", "starts", "ends",
+                             "lead_before", "lead_after", "lead_starts", "lead_ends")}
+        back = _agreeing(told["before"], told["lead_before"])
+        on = _agreeing(told["after"], told["lead_after"])
+        row = np.arange(len(batch))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("group_id"), batch.column("kept_doc_id"),
+             *(pa.array(x.astype(np.int64)) for x in (
+                 told["starts"][row, back], told["ends"][row, on],
+                 told["lead_starts"][row, back], told["lead_ends"][row, on]))],
+            ["doc_id", "group_id", "kept_doc_id", "start", "end", "kept_start", "kept_end"])
+
+
+def _within_others(found: DataFrame, stay: DataFrame) -> DataFrame:
+    """Groups whose kept copy lies in a passage that an earlier document keeps, and that one's group.
+
+    Each is put under one such group, so that whatever it holds is in the last one's kept copy.
+    """
+    inner = stay.select(F.col("kept_doc_id").alias("doc_id"), F.col("group_id").alias("a"),
+                        F.col("start").alias("low"), F.col("end").alias("high"))
+    above = (found.where("kept_doc_id < doc_id").join(inner, "doc_id").where("start <= low and end >= high")
+             .groupBy("a").agg(F.min(F.struct("kept_doc_id", "group_id")).alias("above"))
+             .select("a", F.col("above.group_id").alias("b")).checkpoint())
+    trees = components(above)
+    trees = trees.union(trees.select(F.col("root").alias("node"), "root").distinct()).checkpoint()
+    top = (trees.join(above, trees["node"] == above["a"], "left_anti")
+           .join(stay, F.col("node") == F.col("group_id"))
+           .select(F.col("root").alias("tree"), F.col("node").alias("root"),
+                   F.col("kept_doc_id").alias("root_doc_id")))
+    return (trees.withColumnRenamed("root", "tree").join(top, "tree").where("node != root")
+            .select(F.col("node").alias("group_id"), "root", "root_doc_id"))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Every paragraph that another document has too, with its group.
+    """Every passage that another document has too, with its group.
 
     ``docs`` has (doc_id, text). A row gives the characters ``start`` to ``end``
-    of a document, the ``group_id`` that all copies of the paragraph share, the
+    of a document, the ``group_id`` that all copies of the passage share, the
     document whose copy stays (``kept_doc_id``, the least id) and whether this
-    one is to be removed. Overlapping rows of one document belong to one
-    longer passage. Texts of fewer words than a paragraph, null and empty ones
-    have no rows, nor have paragraphs that only one document repeats; rows
-    that repeat an id count as one document; other columns are ignored.
+    one is to be removed. The rows of a document cover all of what it shares;
+    they overlap where parts of a passage have other first documents. Texts of
+    fewer words than a seed, null and empty ones have no rows, nor have
+    passages that only one document repeats; rows that repeat an id count as
+    one document; other columns are ignored.
     """
     spark = docs.sparkSession
     shared_dir(spark)
     ship_package(spark)
-    texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
+    texts = docs.where("doc_id is not null and text is not null").select(
+        "doc_id", F.xxhash64("doc_id", "text").alias("node"), "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = texts.mapInArrow(_list_paragraphs(False), f"doc_id {kind}, start long, end long, "
-                                                      "node long, band1 long, band2 long")
-    keyed = found.select("doc_id", "start", "end", "node",
-                         F.explode(F.array("band1", "band2")).alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    seeds = texts.mapInArrow(_list_seeds, f"doc_id {kind}, node long, low long, key long")
+    shared = seeds.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     # Stored first: Spark can split a hot key in a join of two plain inputs, not beside a grouping.
-    shared = shared.where("low != high").select("key").checkpoint()
-    copies = keyed.join(broadcast_ids(shared), "key").checkpoint()
-
-    buckets = copies.select("key", "node").distinct()
-    several = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = buckets.join(several, "key").checkpoint()
-    wanted = members.select("node").distinct().checkpoint()
-    holders = copies.join(broadcast_ids(wanted), "node", "left_semi").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id")).select("doc_id").distinct().checkpoint()
-    sets = (texts.join(broadcast_ids(holders), "doc_id", "left_semi")
-            .mapInArrow(_list_paragraphs(True), "node long, held array<long>")
-            .join(broadcast_ids(wanted), "node", "left_semi").dropDuplicates(["node"]).checkpoint())
-    roots = link_buckets(members, sets, SIMILARITY)
-
-    placed = copies.select("doc_id", "start", "end", "node").distinct().join(roots, "node", "left").select(
-        "doc_id", "start", "end", F.coalesce("root", "node").alias("group_id")).checkpoint()
-    groups = placed.groupBy("group_id").agg(F.min("doc_id").alias("kept_doc_id"),
-                                            F.max("doc_id").alias("high"))
-    groups = groups.where("kept_doc_id != high").drop("high").checkpoint()
-    return (placed.join(broadcast_ids(groups), "group_id")
-            .select("doc_id", "start", "end", "group_id", "kept_doc_id",
-                    (F.col("doc_id") != F.col("kept_doc_id")).alias("removed")))
+    shared = shared.where("first != last").select("key", "first").checkpoint()
+    copies = seeds.join(broadcast_ids(shared), "key").checkpoint()
+    leads = copies.where("doc_id = first").groupBy("key").agg(
+        F.min(F.struct("node", "low")).alias("lead")).checkpoint()
+    stretches = (copies.select("key", "node", "low").join(broadcast_ids(leads), "key")
+                 .groupBy("node").agg(F.collect_set(F.struct(
+                     "low", F.col("lead.node").alias("lead"), F.col("lead.low").alias("lead_low"))).alias("seeds"))
+                 .mapInArrow(_join_seeds, "node long, low long, high long, "
+                                          "lead long, lead_low long, lead_high long")
+                 .where("node != lead or low != lead_low").checkpoint())
+
+    places = stretches.select(F.lit(0).cast("long").alias("kept"), "node", "low", "high").union(
+        stretches.select(F.lit(1).cast("long"), "lead", "lead_low", "lead_high")).distinct()
+    places = places.groupBy("node").agg(F.collect_list(F.struct("kept", "low", "high")).alias("places"))
+    around = (texts.join(places, "node").select("doc_id", "node", "text", "places").dropDuplicates(["node"])
+              .mapInArrow(_list_surroundings, f"doc_id {kind}, node long, kept boolean, low long, high long, "
+                                              "group_id long, before array<int>, after array<int>, "
+                                              "starts array<int>, ends array<int>").checkpoint())
+    kept = around.where("kept").select(
+        F.col("node").alias("lead"), F.col("low").alias("lead_low"), F.col("high").alias("lead_high"),
+        "group_id", F.col("doc_id").alias("kept_doc_id"),
+        *(F.col(x).alias(f"lead_{x}") for x in ("before", "after", "starts", "ends")))
+    own = around.where("not kept").drop("kept", "group_id")
+    found = (stretches.join(own, ["node", "low", "high"]).checkpoint()
+             .join(kept, ["lead", "lead_low", "lead_high"])
+             .mapInArrow(_grow, f"doc_id {kind}, group_id long, kept_doc_id {kind}, start long, end long, "
+                                "kept_start long, kept_end long").checkpoint())
+    stay = found.groupBy("group_id", "kept_doc_id").agg(F.min("kept_start").alias("start"),
+                                                        F.max("kept_end").alias("end")).checkpoint()
+    roots = _within_others(found, stay).checkpoint()
+    led = broadcast_ids(roots)
+    found = found.select("doc_id", "start", "end", "group_id", "kept_doc_id").join(led, "group_id", "left").select(
+        "doc_id", "start", "end", F.coalesce("root", "group_id").alias("group_id"),
+        F.coalesce("root_doc_id", "kept_doc_id").alias("kept_doc_id"))
+    stay = stay.join(led, "group_id", "left_anti").select(
+        F.col("kept_doc_id").alias("doc_id"), "start", "end", "group_id", "kept_doc_id")
+    return found.union(stay).distinct().withColumn("removed", F.col("doc_id") != F.col("kept_doc_id"))

@@ -251,3 +251,19 @@ def test_shared_passages_are_found_wherever_they_stand(spark):
     assert {r.kept_doc_id for r in got} == {0} and all(r.removed == (r.doc_id != 0) for r in got)
     assert all(texts[r.doc_id][r.start:r.end] in passage for r in got)
     assert repeated_passages(documents(spark, {})).count() == 0
+
+
+def covered_characters(rows) -> dict[int, set[int]]:
+    covered = defaultdict(set)
+    for r in rows:
+        covered[r.doc_id] |= set(range(r.start, r.end))
+    return covered
+
+
+def test_rows_cover_the_whole_of_a_shared_passage(spark):
+    passages = [prose(200 + n, n) for n in (51, 100, 300)]
+    texts = {i: f"é {prose(10 + i, 5 + 3 * i)} {passages[i % 3]} {prose(50 + i, 9)}" for i in range(12)}
+    covered = covered_characters(repeated_passages(documents(spark, texts)).collect())
+    for i, text in texts.items():
+        at = text.index(passages[i % 3])
+        assert covered[i] == set(range(at, at + len(passages[i % 3])))
