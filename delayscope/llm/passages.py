@@ -9,7 +9,8 @@ break in it costs both of them four shingles or more.
 
 The first document with a seed keeps it. In every other one, seeds that continue
 each other in the same kept text are joined to one stretch, which then grows at
-both ends, word by word, as far as the two texts agree.
+both ends as far as the two texts agree. Changed words don't end it as long as the
+shingles of the whole keep a similarity of 0.8.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from delayscope.config import ship_package, shared_dir
 from delayscope.llm.groups import components
-from delayscope.llm.near_dup import broadcast_ids
+from delayscope.llm.near_dup import SHINGLE, SIMILARITY, broadcast_ids
 from delayscope.llm.words import ALNUM, LOWER, find_words, mix, row_spans, shingles, slices, winnow
 
 SEED = 20
@@ -121,6 +122,33 @@ def _agreeing(mine: np.ndarray, other: np.ndarray) -> np.ndarray:
     return differ.argmax(axis=1)
 
 
+def _beyond_changes(mine: list[int], other: list[int], at: int,
+                    sizes: tuple[int, int, int]) -> tuple[int, int, tuple[int, int, int]]:
+    """How many words of both texts a passage goes on if changed words don't end it.
+
+    The first ``at`` agree. ``sizes`` are the shingles so far: shared ones, and
+    all of each text. The passage ends where their similarity would be too low.
+    """
+    place: dict[tuple[int, ...], int] = {}
+    for j in range(len(other) - SHINGLE, at - 1, -1):
+        place[tuple(other[j:j + SHINGLE])] = j
+    shared, ours, theirs = sizes
+    best, i, j = (at, at, sizes), at, at
+    while True:
+        jumps = [(a + b, a, b) for a in range(i, len(mine) - SHINGLE + 1) if mine[a + SHINGLE - 1]
+                 and (b := place.get(tuple(mine[a:a + SHINGLE]), -1)) >= j]
+        if not jumps:
+            return best
+        _, a, b = min(jumps)
+        n = SHINGLE
+        while a + n < len(mine) and b + n < len(other) and mine[a + n] == other[b + n] != 0:
+            n += 1
+        shared, ours, theirs = shared + n - SHINGLE + 1, ours + a + n - i, theirs + b + n - j
+        i, j = a + n, b + n
+        if shared >= SIMILARITY * (ours + theirs - shared):
+            best = i, j, (shared, ours, theirs)
+
+
 def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         told = {name: batch.column(name).flatten().to_numpy().reshape(len(batch), -1)
@@ -128,12 +156,22 @@ def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                              "lead_before", "lead_after", "lead_starts", "lead_ends")}
         back = _agreeing(told["before"], told["lead_before"])
         on = _agreeing(told["after"], told["lead_after"])
+        held = batch.column("high").to_numpy() - batch.column("low").to_numpy() + back + on - SHINGLE + 1
+        sizes = [(n, n, n) for n in held.tolist()]
+        lead_back, lead_on = back.copy(), on.copy()
+        # Only words that both texts have somewhere beyond the first change can continue a passage.
+        for side, mine, other in (("after", on, lead_on), ("before", back, lead_back)):
+            for r in np.flatnonzero(mine + SHINGLE < REACH):
+                a, b = told[side][r], told["lead_" + side][r]
+                if len(np.intersect1d(a[mine[r]:], b[mine[r]:])) < SHINGLE:
+                    continue
+                mine[r], other[r], sizes[r] = _beyond_changes(a.tolist(), b.tolist(), int(mine[r]), sizes[r])
         row = np.arange(len(batch))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("group_id"), batch.column("kept_doc_id"),
              *(pa.array(x.astype(np.int64)) for x in (
                  told["starts"][row, back], told["ends"][row, on],
-                 told["lead_starts"][row, back], told["lead_ends"][row, on]))],
+                 told["lead_starts"][row, lead_back], told["lead_ends"][row, lead_on]))],
             ["doc_id", "group_id", "kept_doc_id", "start", "end", "kept_start", "kept_end"])
 
 

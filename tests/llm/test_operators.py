@@ -267,3 +267,17 @@ def test_rows_cover_the_whole_of_a_shared_passage(spark):
     for i, text in texts.items():
         at = text.index(passages[i % 3])
         assert covered[i] == set(range(at, at + len(passages[i % 3])))
+
+
+def test_passages_with_a_changed_word_are_found_whole(spark):
+    texts, places = {}, {}
+    for i in range(1, 59):  # each passage of 60 words has a copy with another word at place i
+        own = prose(1000 + i, 60).split()
+        for doc, changed in ((i, own), (100 + i, [*own[:i], "changed", *own[i + 1:]])):
+            before = prose(2000 + doc, doc % 17) + " "
+            texts[doc] = before + " ".join(changed) + " " + prose(3000 + doc, 9)
+            places[doc] = set(range(len(before), len(before) + len(" ".join(changed))))
+    covered = covered_characters(repeated_passages(documents(spark, texts)).collect())
+    far = [i for i in range(1, 59) if 5 <= i < 55]  # nearer to an end, nothing beyond is a shingle
+    assert all(covered[i] == places[i] and covered[100 + i] == places[100 + i] for i in far)
+    assert set(covered) == set(texts)
