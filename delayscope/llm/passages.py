@@ -35,12 +35,20 @@ REACH = 40
 _U = np.uint64
 
 
+def _seed_starts(hashes: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Indexes of the runs that are seeds; a text with few runs has the least of them."""
+    chosen = winnow(hashes, row, SPACING)
+    few = np.flatnonzero(np.bincount(row)[row] < SPACING) if len(row) else row
+    few = few[np.lexsort((hashes[few], row[few]))]
+    return np.r_[chosen, few[np.unique(row[few], return_index=True)[1]]]
+
+
 def _list_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch.column(2)):
             words = find_words(part, ALNUM, LOWER)
             hashes, at = shingles(words, SEED)
-            chosen = winnow(hashes, words.row[at], SPACING)
+            chosen = _seed_starts(hashes, words.row[at])
             at = at[chosen]
             row = words.row[at]
             texts = pa.array(part.first + row)

@@ -281,3 +281,9 @@ def test_passages_with_a_changed_word_are_found_whole(spark):
     far = [i for i in range(1, 59) if 5 <= i < 55]  # nearer to an end, nothing beyond is a shingle
     assert all(covered[i] == places[i] and covered[100 + i] == places[100 + i] for i in far)
     assert set(covered) == set(texts)
+
+
+def test_short_copies_are_shared_passages(spark):
+    texts = {100 * copy + n: prose(500 + n, n) for n in range(17, 51) for copy in (1, 2)}
+    covered = covered_characters(repeated_passages(documents(spark, texts)).collect())
+    assert covered == {i: set(range(len(t))) for i, t in texts.items() if i % 100 >= 20}
