@@ -138,12 +138,12 @@ def blocks(html: str) -> Iterator[Block]:
                     depth[opened] -= 1
 
 
-def _decide(block: Block, has_article: bool) -> bool | None:
-    """First pass: text of the article, not of it, or undecided."""
+def _decide(block: Block) -> bool | None:
+    """First pass: text of the page, not of it, or undecided."""
     if block.where == "aside" or block.linked > MAX_LINKED * len(block.text):
         return False
-    if has_article:
-        return block.where == "main"
+    if block.where == "main":
+        return True
     if len(block.text) < SHORT:
         return None
     words = re.findall(r"\w+", block.text.lower())
@@ -172,10 +172,19 @@ def _inherit(labels: list[bool | None]) -> list[bool]:
 
 
 def main_text(html: str) -> str:
-    """The blocks of the page's article, joined by one blank."""
+    """The blocks of the page's main text, joined by one blank.
+
+    An article element says that its blocks are text, and that undecided ones
+    outside are none unless running text outside is nearer than the article.
+    """
     found = list(blocks(html))
-    has_article = any(b.where == "main" and b.linked <= MAX_LINKED * len(b.text) for b in found)
-    kept = _inherit([_decide(b, has_article) for b in found])
+    kept = [_decide(b) for b in found]
+    inside = [b.where == "main" and bool(k) for b, k in zip(found, kept, strict=True)]
+    if any(inside):
+        outside = [False if i else k for i, k in zip(inside, kept, strict=True)]
+        kept = [i or k for i, k in zip(inside, _inherit(outside) if True in outside else outside, strict=True)]
+    else:
+        kept = _inherit(kept)
     return " ".join(b.text for b, keep in zip(found, kept, strict=True) if keep)
 
 

@@ -115,6 +115,10 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     plain = ("<div><a href=x>Menu entry</a></div><h2>Title</h2><p>" + "This is the story of a man and "
              "the sea that he was on with it. " * 3 + "</p><p>The end.</p>")
     assert main_text(plain).startswith("Title This is") and main_text(plain).endswith("The end.")
+    story = "This is the story of a man and the sea that he was on with it. " * 5
+    beside = (f"<div><h2>Title</h2><div>{story}</div></div><div>Menu</div><div>Entry</div><div>More</div>"
+              "<article><p>Read this too.</p></article><div>Imprint</div>")
+    assert story.strip() in main_text(beside) and "Imprint" not in main_text(beside)
     table = spark.createDataFrame([(1, "u", None), (None, None, "<p>hi"), (1, "u", "")],
                                   "page_id long, url string, html string")
     assert sorted(r.text for r in page_texts(table).collect()) == ["", "", "hi"]
