@@ -29,8 +29,8 @@ from delayscope.llm.words import ALNUM, LOWER, Texts, find_words, mix, row_spans
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: A pair shares a band in 99.6 of 100 cases at a similarity of 0.8, in 10 at 0.5.
-BANDS, BAND_ROWS = 30, 8
+#: A pair shares a band in 99.93 of 100 cases at a similarity of 0.8, in 31 at 0.5.
+BANDS, BAND_ROWS = 24, 6
 #: Document ids that may be sent to all workers.
 BROADCAST_IDS = 1_000_000
 

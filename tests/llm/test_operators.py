@@ -15,7 +15,7 @@ from delayscope.llm.contamination import clean_documents, contamination_report
 from delayscope.llm.groups import components
 from delayscope.llm.html_text import main_text, page_texts
 from delayscope.llm.line_dedup import dedup_lines, documents_with_new_lines
-from delayscope.llm.near_dup import near_duplicate_groups, one_of_each_group
+from delayscope.llm.near_dup import BAND_ROWS, BANDS, SIMILARITY, near_duplicate_groups, one_of_each_group
 from delayscope.llm.packing import COSTS, packed_sequences
 from delayscope.llm.passages import repeated_passages
 from delayscope.llm.quality import good_documents, quality_report
@@ -291,3 +291,7 @@ def test_short_copies_are_shared_passages(spark):
     texts = {100 * copy + n: prose(500 + n, n) for n in range(17, 51) for copy in (1, 2)}
     covered = covered_characters(repeated_passages(documents(spark, texts)).collect())
     assert covered == {i: set(range(len(t))) for i, t in texts.items() if i % 100 >= 20}
+
+
+def test_bands_miss_less_than_one_near_duplicate_in_a_thousand():
+    assert (1 - SIMILARITY ** BAND_ROWS) ** BANDS < 0.001
