@@ -136,15 +136,8 @@ def broadcast_ids(wanted: DataFrame) -> DataFrame:
     return F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """The group of every document: ``group_id`` is the least document id in it.
-
-    ``docs`` has (doc_id, text). Documents are near duplicates from a weighted
-    similarity of 0.8 on; ``kept`` marks one document of each group. Texts
-    without words, null ones too, are like no other. Rows that repeat an id are
-    separate documents with the same id, all kept or none. Other columns are
-    ignored; an empty table has no groups.
-    """
+def _grouped(docs: DataFrame) -> DataFrame:
+    """The group of every document, and the hash ``node`` that tells texts of one id apart."""
     spark = docs.sparkSession
     shared_dir(spark)
     ship_package(spark)
@@ -169,17 +162,29 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lead = rooted.where("not wordless").groupBy("root").agg(F.min("doc_id").alias("lead"))
     grouped = rooted.join(lead, "root", "left").select(
-        "doc_id", F.when(F.col("wordless"), F.col("doc_id")).otherwise(F.col("lead")).alias("group_id"))
+        "doc_id", "node", F.when(F.col("wordless"), F.col("doc_id")).otherwise(F.col("lead")).alias("group_id"))
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("group_id")))
 
 
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """The group of every document: ``group_id`` is the least document id in it.
+
+    ``docs`` has (doc_id, text). Documents are near duplicates from a weighted
+    similarity of 0.8 on; ``kept`` marks one document of each group. Texts
+    without words, null ones too, are like no other. Rows that repeat an id are
+    separate documents with the same id, all kept or none. Other columns are
+    ignored; an empty table has no groups.
+    """
+    return _grouped(docs).drop("node")
+
+
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents without all but one of each group of near duplicates."""
-    groups = near_duplicate_groups(docs).checkpoint()
-    gone = broadcast_ids(groups.where("not kept").select("doc_id").distinct())
-    kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    groups = _grouped(docs).checkpoint()
+    mark = free_name(docs.columns, "text_hash")
+    gone = groups.where("not kept").select("doc_id", F.col("node").alias(mark)).distinct()
+    kept = docs.withColumn(mark, F.xxhash64("text")).join(broadcast_ids(gone), ["doc_id", mark], "left_anti")
     repeated = groups.where("kept").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
-    if repeated.isEmpty():
-        return kept
-    mark = free_name(docs.columns, "text_hash")  # repeated rows of one id and text are copies
-    return kept.withColumn(mark, F.xxhash64("text")).dropDuplicates(["doc_id", mark]).drop(mark)
+    if not repeated.isEmpty():
+        kept = kept.dropDuplicates(["doc_id", mark])  # repeated rows of one id and text are copies
+    return kept.select(*docs.columns)

@@ -295,3 +295,10 @@ def test_short_copies_are_shared_passages(spark):
 
 def test_bands_miss_less_than_one_near_duplicate_in_a_thousand():
     assert (1 - SIMILARITY ** BAND_ROWS) ** BANDS < 0.001
+
+
+def test_a_repeated_id_keeps_its_unique_text(spark):
+    copied, unique = prose(700, 80), prose(701, 80)
+    rows = [(1, copied), (2, copied + " end"), (2, unique), (3, unique + " end")]
+    kept = one_of_each_group(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, copied), (2, unique)]
