@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from delayscope.llm.contamination import contamination_report
+from delayscope.llm.divergence import source_divergence
 from delayscope.llm.html_text import page_texts
 from delayscope.llm.line_dedup import dedup_lines
 from delayscope.llm.near_dup import near_duplicate_groups
@@ -15,6 +16,7 @@ from delayscope.llm.passages import repeated_passages
 from delayscope.llm.quality import quality_report
 from delayscope.llm.shards import shard_documents
 from delayscope.llm.token_count import token_counts
+from delayscope.llm.toxicity import toxicity_report
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +60,11 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    return toxicity_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def source_divergence_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return source_divergence(_table(spark, folder, "documents"))
