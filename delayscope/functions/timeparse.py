@@ -55,3 +55,8 @@ def iso_text(ts: Column) -> Column:
 def epoch_millis_now() -> Column:
     """The current clock in epoch milliseconds, as a double."""
     return F.unix_micros(F.current_timestamp()).cast("double") / F.lit(1000.0)
+
+
+def row_millis() -> Column:
+    """The clock in epoch milliseconds at which each single row is worked on, as a double."""
+    return F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("double")

@@ -36,9 +36,12 @@ def span_hours(events: DataFrame, time_zone: str = DEFAULT_TIME_ZONE, ts: str =
 
 
 def weather_gaps(events: DataFrame, lookup: DataFrame, time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
-    """Hours in the span with no lookup entry, and how many events fall in each."""
+    """Hours in the span with no lookup entry, and how many events fall in each.
+
+    An hour that the clocks skip counts only if an event carries it.
+    """
     per_hour = events.groupBy(hour_key(F.col("ts")).alias("hour_key")).agg(F.count(F.lit(1)).alias("messages"))
-    hours = span_hours(events, time_zone)
+    hours = span_hours(events, time_zone).union(per_hour.select("hour_key")).distinct()
     missing = hours.join(broadcast_if_small(lookup.select("hour_key")), "hour_key", "left_anti")
     return missing.join(per_hour, "hour_key", "left").select(
         "hour_key", F.coalesce(F.col("messages"), F.lit(0)).cast("bigint").alias("messages")

@@ -21,13 +21,15 @@ from delayscope.operators.membership import off_route_events
 from delayscope.operators.ordering import late_arrivals as late_arrival_rows
 from delayscope.operators.rolling import RollingDetector
 from delayscope.plans import detection, evaluation, reports
-from delayscope.plans.coverage import weather_gaps
+from delayscope.plans.coverage import DEFAULT_TIME_ZONE, weather_gaps
 from delayscope.plans.delay_files import score_delay_files
-from delayscope.plans.scored_table import repair_context
+from delayscope.plans.scored_table import rebuild_scored_table, repair_context
+from delayscope.schemas import SCORED_EVENTS
 from delayscope.sources import calendar as cal
 from delayscope.sources import delay_log as dlog
 from delayscope.sources import messages as msg
 from delayscope.sources import weather as wx
+from delayscope.sources.committed_table import CommittedTable
 from delayscope.sources.tables import read_replaced, read_scored, read_table, replace_table, write_table
 
 
@@ -66,7 +68,8 @@ def _log_rows(spark, folder):
 # -- messages ----------------------------------------------------------------------
 
 def message_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid messages as typed events, one row per message id."""
+    """Valid messages as typed events, one row per message id; invalid ones go to a rejects table."""
+    write_table(msg.quarantine_messages(_raw(spark, folder)), f"{work_dir(spark, 'message_decode')}/rejects")
     return _decoded(spark, folder)
 
 
@@ -134,9 +137,9 @@ def context_rate_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return detection.context_rate_calibration(_decoded(spark, folder), read_table(spark, folder, "watch_stations"))
 
 
-def weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def weather_coverage(spark: SparkSession, folder: str, time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
     """Hours of the message span that the weather lookup lacks, with their message counts."""
-    return weather_gaps(_decoded(spark, folder), _lookup(spark, folder))
+    return weather_gaps(_decoded(spark, folder), _lookup(spark, folder), time_zone)
 
 
 # -- weather and calendar lookups --------------------------------------------------------
@@ -167,7 +170,8 @@ def calendar_lookup_load(spark: SparkSession, folder: str) -> DataFrame:
 # -- delay log ------------------------------------------------------------------------------
 
 def delay_log_import(spark: SparkSession, folder: str) -> DataFrame:
-    """Delay-log rows turned into events; unreadable rows are skipped (see the rejects)."""
+    """Delay-log rows turned into events; unreadable rows go to a rejects table with the reason."""
+    write_table(dlog.delay_log_rejects(_log_rows(spark, folder)), f"{work_dir(spark, 'delay_log_import')}/rejects")
     return dlog.import_delay_log(_log_rows(spark, folder))
 
 
@@ -366,6 +370,15 @@ def dashboard_reports_publish(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
+def dashboard_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """From raw messages through context, scoring and the stored table to all dashboard reports."""
+    out = work_dir(spark, "dashboard_rebuild")
+    write_table(msg.quarantine_messages(_raw(spark, folder)), f"{out}/rejects")
+    table = CommittedTable(spark, f"{shared_dir(spark)}/tables/rebuilt_scored_events", SCORED_EVENTS)
+    rebuild_scored_table(_raw(spark, folder), _lookup(spark, folder), _calendar(spark, folder), table)
+    return write_table(reports.dashboard_reports(table.read(), _coords(spark, folder)), f"{out}/reports")
+
+
 def scored_context_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the stored weather lookup, then correct the context of the stored events from it."""
     weather_lookup_refresh(spark, folder)
@@ -394,9 +407,3 @@ def latency_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 def throughput(spark: SparkSession, folder: str) -> DataFrame:
     """Events and events per second from first publish to last scoring."""
     return evaluation.throughput(read_scored(spark, folder))
-
-
-def benchmark_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The one-row benchmark report over the stored table."""
-    return evaluation.benchmark_summary(read_scored(spark, folder))
-

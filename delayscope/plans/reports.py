@@ -108,21 +108,24 @@ def unmapped_stations(scored: DataFrame, coords: DataFrame) -> DataFrame:
 
 def hourly_patterns(scored: DataFrame) -> DataFrame:
     """Anomalies and mean delay per wall-clock hour; a null time is its own group."""
-    return (
+    return finish_hourly(
         scored.groupBy(F.hour("ts").cast("int").alias("hour"))
-        .agg(count_true(F.col("is_anomaly")).alias("anomalies"), F.avg("delay_min").alias("_avg"))
-        .select("hour", "anomalies", round_half_up(F.col("_avg"), 1).alias("avg_delay"))
-        .orderBy(F.asc_nulls_last("hour"))
-    )
+        .agg(count_true(F.col("is_anomaly")).alias("anomalies"), F.avg("delay_min").alias("_avg")))
+
+
+def finish_hourly(counts: DataFrame) -> DataFrame:
+    return (counts.select("hour", "anomalies", round_half_up(F.col("_avg"), 1).alias("avg_delay"))
+            .orderBy(F.asc_nulls_last("hour")))
 
 
 def _rate_report(scored: DataFrame, group_col, name: str) -> DataFrame:
-    return (
-        scored.groupBy(group_col.alias(name))
-        .agg(*_counts())
-        .select(name, "events", "anomalies", percent_rate(F.col("anomalies"), F.col("events")).alias("anomaly_pct"))
-        .orderBy(F.desc("anomaly_pct"), F.asc(name))
-    )
+    return finish_rates(scored.groupBy(group_col.alias(name)).agg(*_counts()), name)
+
+
+def finish_rates(counts: DataFrame, name: str) -> DataFrame:
+    return (counts.select(name, "events", "anomalies",
+                          percent_rate(F.col("anomalies"), F.col("events")).alias("anomaly_pct"))
+            .orderBy(F.desc("anomaly_pct"), F.asc(name)))
 
 
 def weather_impact(scored: DataFrame) -> DataFrame:
@@ -271,19 +274,31 @@ def dashboard_reports(scored: DataFrame, coords: DataFrame) -> DataFrame:
     All of them read one DataFrame, whose files were listed once, so rows that
     are appended meanwhile are in none of them.
     """
+    return report_rows({
+        "hotspots": station_hotspots(scored, coords),
+        "patterns": hourly_patterns(scored),
+        "weather": weather_impact(scored),
+        "events": event_day_impact(scored),
+        "recent": recent_anomalies(scored),
+        "stats": overall_stats(scored),
+    })
+
+
+def report_rows(reports: dict[str, DataFrame]) -> DataFrame:
+    """Finished dashboard reports, by name, as (report, position, body)."""
     by_rate = F.desc("anomaly_pct")
-    listed = {
-        "hotspots": (station_hotspots(scored, coords), [F.desc("anomalies"), F.asc("station")]),
-        "patterns": (hourly_patterns(scored), [F.asc_nulls_last("hour")]),
-        "weather": (weather_impact(scored), [by_rate, F.asc("weather")]),
-        "events": (event_day_impact(scored), [by_rate, F.asc("event")]),
-        "recent": (recent_anomalies(scored), [F.desc_nulls_first("ts"), F.desc("id")]),
-        "stats": (overall_stats(scored), [F.asc("total")]),
+    orders = {
+        "hotspots": [F.desc("anomalies"), F.asc("station")],
+        "patterns": [F.asc_nulls_last("hour")],
+        "weather": [by_rate, F.asc("weather")],
+        "events": [by_rate, F.asc("event")],
+        "recent": [F.desc_nulls_first("ts"), F.desc("id")],
+        "stats": [F.asc("total")],
     }
     rows = None
-    for name, (report, order) in listed.items():  # reports are short: one row a station, hour or category
+    for name, report in reports.items():  # reports are short: one row a station, hour or category
         part = report.select(F.lit(name).alias("report"),
-                             F.row_number().over(Window.orderBy(*order)).alias("position"),
+                             F.row_number().over(Window.orderBy(*orders[name])).alias("position"),
                              _json_row(report).alias("body"))
         rows = part if rows is None else rows.union(part)
     return rows

@@ -1,58 +1,70 @@
-"""Maintenance of the stored scored-event table: reload, append and context repair."""
+"""Maintenance of the stored scored-event table: reload, append, benchmark run, rebuild and context repair."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delayscope.functions.timeparse import epoch_millis_now
+from delayscope.functions.timeparse import row_millis
 from delayscope.operators.enrich import with_calendar, with_weather
-from delayscope.operators.rolling import DetectorSettings
-from delayscope.plans.detection import rolling_scored
+from delayscope.operators.rolling import DetectorSettings, RollingDetector
+from delayscope.plans.evaluation import benchmark_summary
 from delayscope.schemas import ROLLING_COLUMNS, SCORED_COLUMNS
-from delayscope.sources.messages import valid_events
-from delayscope.sources.tables import append_table, overwrite_table
+from delayscope.sources.committed_table import CommittedTable
+from delayscope.sources.delay_log import write_messages
+from delayscope.sources.messages import decode_messages, encode_events, valid_events
 
 
-def reload_scored_table(raw_messages: DataFrame, target: str,
-                        settings: DetectorSettings = DetectorSettings()) -> DataFrame:
-    """Empty the table at ``target`` and fill it with a fresh rolling scoring of the messages.
+def scored_rows(events: DataFrame, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
+    """Decoded events as rows of the scored table, with ``id`` the message id.
 
-    The write replaces the table's content, so no earlier row survives.
+    Each row has the clock at which it was scored, and the latency since its
+    publish clock.
     """
-    fresh = rolling_scored(valid_events(raw_messages), settings=settings).select(*ROLLING_COLUMNS)
-    return overwrite_table(fresh, target)
+    detector = RollingDetector(events.select(*ROLLING_COLUMNS[:8], "produced_at_ms"), settings=settings)
+    rows = detector.rows().withColumn("scored_at_ms", row_millis())
+    return rows.withColumn("latency_ms", F.col("scored_at_ms") - F.col("produced_at_ms")).select(
+        F.col("msg_id").alias("id"), *SCORED_COLUMNS[1:])
 
 
-def as_stored_rows(scored: DataFrame, first_id: int, produced: DataFrame | None = None) -> DataFrame:
-    """Rolling-scored events in the stored table's columns, with new insert keys from ``first_id``.
+def reload_scored_table(raw_messages: DataFrame, table: CommittedTable,
+                        settings: DetectorSettings = DetectorSettings()) -> None:
+    """Replace the table's content by a fresh rolling scoring of the messages, all at once."""
+    table.replace(scored_rows(valid_events(raw_messages), settings))
 
-    Keys are unique and increase within each partition; they are not dense.
+
+def append_scored_events(raw_messages: DataFrame, table: CommittedTable,
+                         settings: DetectorSettings = DetectorSettings()) -> None:
+    """Score the messages and add them to the table under new, unique ids, keeping every earlier row."""
+    next_id = (table.read().agg(F.max("id")).first()[0] or 0) + 1
+    rows = scored_rows(valid_events(raw_messages), settings)
+    table.append(rows.withColumn("id", F.lit(next_id) + F.monotonically_increasing_id()))
+
+
+def benchmark_run(raw_messages: DataFrame, table: CommittedTable, topic: str,
+                  settings: DetectorSettings = DetectorSettings()) -> DataFrame:
+    """Empty the table, publish every valid message anew, score and store them, and report in one row.
+
+    The messages are published as JSON text to the new folder ``topic``, each
+    with the clock of its publication, and read back from there.
+    """
+    table.clear()
+    fresh = decode_messages(raw_messages).withColumn("produced_at_ms", row_millis())
+    write_messages(encode_events(fresh), topic, order="msg_id")
+    published = raw_messages.sparkSession.read.schema("msg_id long, msg_value string").json(topic)
+    reload_scored_table(published, table, settings)
+    return benchmark_summary(table.read())
+
+
+def rebuild_scored_table(raw_messages: DataFrame, weather: DataFrame, calendar: DataFrame, table: CommittedTable,
+                         settings: DetectorSettings = DetectorSettings()) -> None:
+    """Score all messages, correct their context from the lookups, and replace the table's content at once.
+
+    A rebuild measures no latency, so its clocks and latency are null.
     """
-    now = epoch_millis_now()
-    rows = scored.withColumn("scored_at_ms", now)
-    if produced is not None:
-        rows = rows.join(produced, "msg_id", "left")
-    else:
-        rows = rows.withColumn("produced_at_ms", F.lit(None).cast("double"))
-    return rows.select(
-        (F.lit(first_id) + F.monotonically_increasing_id()).alias("id"),
-        "ts", "route", "station", "delay_min", "weather", "event", "zscore", "is_anomaly", "injected",
-        (F.col("scored_at_ms") - F.col("produced_at_ms")).alias("latency_ms"),
-        "produced_at_ms", "scored_at_ms",
-    ).select(*SCORED_COLUMNS)
-
-
-def append_scored_events(raw_messages: DataFrame, target: str,
-                         settings: DetectorSettings = DetectorSettings()) -> DataFrame:
-    """Score the messages and append them to the table at ``target``, keeping every earlier row."""
-    spark = raw_messages.sparkSession
-    existing = spark.read.parquet(target)
-    next_id = (existing.agg(F.max("id")).first()[0] or 0) + 1
-    events = valid_events(raw_messages)
-    scored = rolling_scored(events, settings=settings)
-    produced = events.select("msg_id", "produced_at_ms").dropDuplicates(["msg_id"])
-    return append_table(as_stored_rows(scored, next_id, produced), target)
+    rows = repair_context(scored_rows(valid_events(raw_messages), settings), weather, calendar)
+    table.replace(rows.withColumns({c: F.lit(None).cast("double")
+                                    for c in ("latency_ms", "produced_at_ms", "scored_at_ms")}))
 
 
 def repair_context(scored: DataFrame, weather: DataFrame, calendar: DataFrame) -> DataFrame:

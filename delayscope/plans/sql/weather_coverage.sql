@@ -1,5 +1,5 @@
 -- Local hours of the message span missing from the lookup. The hour the clocks skip
--- (02:00 on the second Sunday of March, North American rule) is not part of the span.
+-- (02:00 on the second Sunday of March, North American rule) counts only if a message carries it.
 WITH d AS (SELECT ts FROM ({message_decode})),
 span AS (
   SELECT unnest(generate_series(date_trunc('hour', min(ts)), date_trunc('hour', max(ts)), INTERVAL 1 HOUR)) AS h FROM d
@@ -7,6 +7,7 @@ span AS (
 hours AS (
   SELECT strftime(h, '%Y-%m-%dT%H') AS hour_key FROM span
   WHERE NOT (month(h) = 3 AND dayofweek(h) = 0 AND day(h) BETWEEN 8 AND 14 AND hour(h) = 2)
+  UNION SELECT strftime(ts, '%Y-%m-%dT%H') FROM d
 ),
 per AS (SELECT strftime(ts, '%Y-%m-%dT%H') AS hour_key, count(*) AS messages FROM d GROUP BY 1)
 SELECT h.hour_key, coalesce(p.messages, 0) AS messages

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from delayscope.operators.enrich import context_risk
 from delayscope.sources.messages import parse_messages
@@ -38,8 +39,11 @@ def run_decode_stream(messages: DataFrame, events_sink: str, rejects_sink: str,
 
 
 def run_enrich_stream(messages: DataFrame, weather_lookup: DataFrame, calendar: DataFrame, watch: DataFrame,
-                      sink: str, checkpoint: str) -> None:
-    """Attach watch-list, rush-hour, weather and calendar context and the risk to arriving events."""
+                      sink: str, checkpoint: str) -> T.StructType:
+    """Attach watch-list, rush-hour, weather and calendar context and the risk to arriving events.
+
+    Returns the sink's schema, which a sink without rows doesn't tell.
+    """
     parsed = parsed_once(messages)
     events = parsed.where(F.col("reason").isNull()).select("msg_id", "ts", "station")
     enriched = context_risk(events, weather_lookup, calendar, watch).select(
@@ -47,3 +51,4 @@ def run_enrich_stream(messages: DataFrame, weather_lookup: DataFrame, calendar:
     q = _append(enriched, sink, checkpoint)
     q.awaitTermination()
     _raise_if_failed(q)
+    return enriched.schema

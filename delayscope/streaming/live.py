@@ -46,24 +46,34 @@ def _publish(finish: Callable[[DataFrame], DataFrame], out: str):
     return process
 
 
-def _run_complete(agg: DataFrame, finish, out: str, checkpoint: str) -> None:
-    q = (agg.writeStream.outputMode("complete").foreachBatch(_publish(finish, out))
+def _publish_first(report: DataFrame, out: str) -> None:
+    """Publish the report of an empty table unless there is one already."""
+    if _latest_epoch(report.sparkSession, out) is None:
+        report.write.parquet(f"{out}/epoch=-1")
+
+
+def _run_complete(scored: DataFrame, count, finish, out: str, checkpoint: str) -> None:
+    """Keep ``finish(count(rows))`` published for all rows of the stream so far."""
+    _publish_first(finish(count(scored.sparkSession.createDataFrame([], scored.schema))), out)
+    q = (count(scored).writeStream.outputMode("complete").foreachBatch(_publish(finish, out))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     _raise_if_failed(q)
 
 
 def run_live_overall(scored: DataFrame, out: str, checkpoint: str) -> None:
-    _run_complete(reports.overall_counts(scored), reports.finish_overall, out, checkpoint)
+    _run_complete(scored, reports.overall_counts, reports.finish_overall, out, checkpoint)
 
 
 def run_live_hotspots(scored: DataFrame, coords: DataFrame, out: str, checkpoint: str) -> None:
-    _run_complete(reports.hotspot_counts(scored), lambda b: reports.finish_hotspots(b, coords), out, checkpoint)
+    _run_complete(scored, reports.hotspot_counts, lambda b: reports.finish_hotspots(b, coords), out, checkpoint)
 
 
 def run_live_quality(scored: DataFrame, out: str, checkpoint: str) -> None:
-    agg = scored.agg(*confusion_aggs(F.col("is_anomaly"), F.col("injected")))
-    _run_complete(agg, lambda b: b.select("tp", "fp", "fn", *precision_recall()), out, checkpoint)
+    def count(rows: DataFrame) -> DataFrame:
+        return rows.agg(*confusion_aggs(F.col("is_anomaly"), F.col("injected")))
+
+    _run_complete(scored, count, lambda b: b.select("tp", "fp", "fn", *precision_recall()), out, checkpoint)
 
 
 def run_live_recent(scored: DataFrame, out: str, checkpoint: str, n: int = reports.RECENT_LIMIT) -> None:
@@ -78,6 +88,7 @@ def run_live_recent(scored: DataFrame, out: str, checkpoint: str, n: int = repor
         top = merged.orderBy(F.desc_nulls_first("ts"), F.desc("id")).limit(n)
         top.write.mode("overwrite").parquet(f"{out}/epoch={batch_id}")
 
+    _publish_first(spark.createDataFrame([], scored.schema).select(*cols), out)
     q = (scored.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
