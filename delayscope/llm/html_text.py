@@ -39,14 +39,20 @@ CONTAINERS = set("""article aside blockquote details dialog div dl fieldset foot
 
 #: Surroundings that are never the article, even if an article element is inside.
 ASIDE = {"nav", "aside", "footer", "menu", "dialog"}
-ASIDE_NAME = re.compile(r"(?:^|[\s_-])(?:comments?|replies|disqus|respond|sidebar|complementary|"
-                        r"navigation|contentinfo|related|recommended)(?:$|[\s_-])", re.I)
+#: Words in the class, id or role of such surroundings; readers' comments are often articles too.
+COMMENT_WORDS = set("comment comments replies disqus respond".split())
+#: Words of surroundings in which an article element may begin. Then the text itself must tell.
+BESIDE_WORDS = set("sidebar complementary navigation contentinfo related recommended".split())
 #: Surroundings that aren't the article unless an article element begins inside.
 FRAME = {"header", "form"}
-FRAME_NAME = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|"
-                        r"gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|signup|login|"
-                        r"search|share|sharing|social|menu|nav|navbar|breadcrumbs?|pagination|pager|"
-                        r"masthead|header|footer|copyright|toolbar|widget)(?:$|[\s_-])", re.I)
+FRAME_WORDS = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner
+    cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe signup login
+    search share sharing social menu nav navbar breadcrumb breadcrumbs pagination pager masthead header
+    footer copyright toolbar widget""".split())
+#: Words that make a name say how an element looks or what stands beside it, not what it holds.
+LOOK_WORDS = set("has with without no is not show hide layout grid col cols template theme".split())
+#: With one of these, "header" names the head of the article.
+ARTICLE_WORDS = set("article post entry story content".split())
 
 #: Frequent function words of English, German, French, Spanish, Italian and Portuguese.
 STOP_WORDS = frozenset("""
@@ -73,18 +79,35 @@ class Block:
     where: str  # "main", "aside" or "" when the surroundings don't tell
 
 
+def _named(attributes: str) -> str:
+    """What the names of an element say it holds: "comment", "beside", "frame" or ""."""
+    said = set()
+    for value in (x for m in ATTRIBUTE.findall(attributes) for x in m):
+        for name in value.lower().split():
+            words = set(re.split(r"[-_]+", name))
+            if words & LOOK_WORDS:
+                continue
+            if words & ARTICLE_WORDS:
+                words -= {"header"}
+            said |= {kind for kind, known in (("comment", COMMENT_WORDS), ("beside", BESIDE_WORDS),
+                                              ("frame", FRAME_WORDS)) if words & known}
+    return next((kind for kind in ("comment", "beside", "frame") if kind in said), "")
+
+
 def _surroundings(tag: str, attributes: str, outer: tuple[str, int]) -> tuple[str, int]:
     """Where an element's content belongs, and how firmly that is known."""
     where, firm = outer
-    named = " ".join(filter(None, (x for m in ATTRIBUTE.findall(attributes) for x in m)))
-    if where == "aside" and firm == 2:
+    if where == "aside" and firm == 3:
         return outer
-    if tag in ASIDE or ASIDE_NAME.search(named):
-        return "aside", 2
+    named = _named(attributes)
+    if tag in ASIDE or named == "comment":
+        return "aside", 3
     if tag in ("article", "main"):
-        return "main", 1
-    if (tag in FRAME and where != "main") or FRAME_NAME.search(named):
-        return "aside", 1
+        return ("", 0) if named == "beside" or firm == 2 else ("main", 1)
+    if named == "beside":
+        return "aside", 2
+    if (tag in FRAME and where != "main") or named == "frame":
+        return "aside", max(firm, 1) if where == "aside" else 1
     return outer
 
 

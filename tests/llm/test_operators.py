@@ -106,6 +106,22 @@ def test_shards_keep_equal_texts_together_and_count_slots(spark):
     assert shard_documents(documents(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("opened, closed", [
+    ('<div class="layout has-sidebar"><article>', "</article></div>"),
+    ('<article class="post with-sidebar">', "</article>"),
+    ('<div class="page no-comments"><main>', "</main></div>"),
+    ('<div id="sidebar-layout"><article>', "</article></div>"),
+    ('<div class="sidebar"><article>', "</article></div>"),
+])
+def test_names_of_the_layout_lose_no_article(opened, closed):
+    story = "The river is at the end of the road and it was there for as long as we have lived in the town."
+    page = (f'<body><nav><a href="/">Home</a></nav>{opened}<div class="article-header"><h1>A town</h1></div>'
+            f'<p>{story}</p><div class="share-box">Tell a friend</div>{closed}'
+            f'<div id="comments"><article><p>{story} I like it.</p></article></div>'
+            f'<div class="sidebar"><p>{story} Read more.</p></div></body>')
+    assert main_text(page) == f"A town {story}"
+
+
 def test_main_text_leaves_out_what_surrounds_the_article(spark):
     page = ("<html><head><title>T</title><script>x='<p>no</p>'</script></head><body><nav><a href='/'>Home"
             "</a></nav><div class='cookie-notice'>We use cookies on this site.</div><article><h1>A &amp; B"
