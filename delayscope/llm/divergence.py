@@ -99,8 +99,13 @@ def source_totals(docs: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _share(count: str, total: str) -> Column:
-    """1 + floor(10^9 * (count + 1) / (total + vocabulary)), exact for any count."""
-    return F.expr(f"1 + CAST({count} + 1 AS DECIMAL(20)) * 1000000000 div greatest(1, {total} + vocabulary)")
+    """1 + floor(10^9 * (count + 1) / (total + vocabulary)).
+
+    Long division in two steps keeps products small: it is exact up to nine
+    million million occurrences of a term, from where on Spark reports an overflow.
+    """
+    parts, whole = f"({count} + 1L) * 1000000L", f"greatest(1L, {total} + vocabulary)"
+    return F.expr(f"1L + ({parts} div {whole}) * 1000L + ({parts} % {whole}) * 1000L div {whole}")
 
 
 def runs(column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -117,7 +117,7 @@ def divergence_by_hand(rows, least_docs=3, top=200):
 @pytest.mark.parametrize("tile", [64, 2])
 def test_divergence_is_exact(spark, monkeypatch, tile):
     monkeypatch.setattr("delayscope.llm.divergence.TILE", tile)
-    monkeypatch.setattr("delayscope.llm.divergence.BLOCK_TERMS", 7)
+    monkeypatch.setattr("delayscope.llm.divergence.BLOCK_TERMS", 12)
     rng = random.Random(5)
     said = PLAIN + ["ÉTÉ", "été", "Straße", "月"]
     rows = [(" ".join(rng.choices(said, range(1, len(said) + 1), k=12)), lang, f"s{rng.randrange(5)}")
