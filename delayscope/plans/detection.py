@@ -38,7 +38,10 @@ def threshold_sweep(events: DataFrame, thresholds: Sequence[float] = SWEEP_THRES
     arr = F.array(*[F.lit(float(t)) for t in thresholds])
     copies = slim.withColumn("threshold", F.explode(arr))
     det = RollingDetector(copies, keys=("threshold", "route"), threshold=F.col("threshold"), settings=settings)
-    scored = det.rows()
+    # Every threshold has a row, also when no event was scored.
+    none = events.sparkSession.range(1).select(F.explode(arr).alias("threshold"), *[
+        F.lit(None).cast("boolean").alias(c) for c in ("is_anomaly", "injected")])
+    scored = det.rows().select("threshold", "is_anomaly", "injected").unionByName(none)
     counts = scored.groupBy("threshold").agg(*confusion_aggs(F.col("is_anomaly"), F.col("injected")))
     return counts.select("threshold", "tp", "fp", "fn", *precision_recall()).orderBy("threshold")
 
