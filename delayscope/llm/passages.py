@@ -1,16 +1,17 @@
 """Find passages that several documents share, and group their copies.
 
-Every run of ``SEED`` words that begins at a place chosen by content is a seed:
-of any ``SPACING`` neighbouring runs, the one with the least hash. Two texts
-with ``SEED + SPACING - 1`` words in a row in common, 25 here, thus have a seed
-in common, wherever the words stand. Passages of 50 words or more whose
-five-word shingles have a Jaccard similarity of 0.8 always hold such a run: each
-break in it costs both of them four shingles or more.
-
-The first document with a seed keeps it. In every other one, seeds that continue
-each other in the same kept text are joined to one stretch, which then grows at
-both ends as far as the two texts agree. Changed words don't end it as long as the
-shingles of the whole keep a similarity of 0.8.
+Any ``PARAGRAPH`` consecutive words are a paragraph here, wherever lines end. Its
+MinHash is the least hash of its ``RUN``-word shingles, and documents with a
+MinHash in common are compared. Neighbouring paragraphs mostly have the same
+MinHash, so it is listed about once in seven words. One band of one value is enough:
+passages of 50 words or more whose five-word shingles have a Jaccard similarity of
+0.8 always have an equal paragraph, as each break in it costs both of them four
+shingles or more.
+
+The first document with a MinHash keeps the passage. Every other one is compared
+with it in whole: the runs of words that both have are joined to the longest
+passages whose exact similarity is 0.8 or more. Passages that lie within others
+are grouped with them by connected components.
 """
 
 from __future__ import annotations
@@ -19,168 +20,176 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delayscope.config import ship_package, shared_dir
 from delayscope.llm.groups import components
 from delayscope.llm.near_dup import SHINGLE, SIMILARITY, broadcast_ids
-from delayscope.llm.words import ALNUM, LOWER, find_words, mix, row_spans, shingles, slices, winnow
+from delayscope.llm.words import ALNUM, LOWER, Texts, find_words, row_spans, shingles, slices, winnow
 
-SEED = 20
-SPACING = 6
-#: Words beside a stretch that are compared.
-REACH = 40
+PARAGRAPH = 25
+RUN = 12
+#: Fewer words in common are no passage.
+LEAST_WORDS = 20
+PAIR_ROWS = 200  # texts split into words at once
 
-_U = np.uint64
 
-
-def _seed_starts(hashes: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """Indexes of the runs that are seeds; a text with few runs has the least of them."""
-    chosen = winnow(hashes, row, SPACING)
-    few = np.flatnonzero(np.bincount(row)[row] < SPACING) if len(row) else row
-    few = few[np.lexsort((hashes[few], row[few]))]
-    return np.r_[chosen, few[np.unique(row[few], return_index=True)[1]]]
-
-
-def _list_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_minima(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different MinHashes of a text's paragraphs; a shorter text is one paragraph."""
+    window = PARAGRAPH - RUN + 1
     for batch in batches:
-        for part in slices(batch.column(2)):
+        for part in slices(batch.column(1)):
             words = find_words(part, ALNUM, LOWER)
-            hashes, at = shingles(words, SEED)
-            chosen = _seed_starts(hashes, words.row[at])
-            at = at[chosen]
+            hashes, at = shingles(words, RUN)
             row = words.row[at]
-            texts = pa.array(part.first + row)
-            first = row_spans(words.row, len(part))[row]
+            few = np.flatnonzero(np.bincount(row, minlength=len(part))[row] < window)
+            few = few[np.lexsort((hashes[few], row[few]))]
+            chosen = np.r_[winnow(hashes, row, window), few[np.unique(row[few], return_index=True)[1]]]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(texts), batch.column(1).take(texts),
-                 pa.array(at - first, pa.int64()), pa.array(hashes[chosen].view(np.int64))],
-                ["doc_id", "node", "low", "key"])
-
-
-def _join_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches of words that a text has in common with a kept one, from its seeds."""
-    for batch in batches:
-        seeds = batch.column(1)
-        row = np.repeat(np.arange(len(batch)), np.diff(seeds.offsets.to_numpy()))
-        low, lead, lead_low = (x.to_numpy(zero_copy_only=False) for x in seeds.flatten().flatten())
-        order = np.lexsort((low, low - lead_low, lead, row))
-        row, low, lead, lead_low = (x[order] for x in (row, low, lead, lead_low))
-        new = np.ones(len(row), dtype=bool)
-        new[1:] = ((row[1:] != row[:-1]) | (lead[1:] != lead[:-1]) | (low[1:] > low[:-1] + SEED)
-                   | (low[1:] - lead_low[1:] != low[:-1] - lead_low[:-1]))
-        first = np.flatnonzero(new)
-        last = np.r_[first[1:], len(row)] - 1
-        high = low[last] + SEED
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(row[first])), *map(pa.array, (
-                low[first], high, lead[first], lead_low[first], lead_low[last] + SEED))],
-            ["node", "low", "high", "lead", "lead_low", "lead_high"])
-
-
-def _lists(values: np.ndarray) -> pa.Array:
-    ends = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.ravel()))
-
-
-def _list_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words before and after each stretch, from the nearest on, and where they begin and end.
-
-    A word is 31 bits of its hash, 0 beyond the text. Stretches of a kept text
-    that overlap or nearly touch are one group.
+                [batch.column(0).take(pa.array(part.first + row[chosen])), pa.array(hashes[chosen].view(np.int64))],
+                ["doc_id", "key"])
+
+
+class _Text:
+    """One text's words, its shingles in order of their hashes, and where its words stand."""
+
+    def __init__(self, words: np.ndarray, start: np.ndarray, end: np.ndarray):
+        self.words, self.start, self.end = words, start, end
+        self.shingles = np.zeros(max(len(words) - SHINGLE + 1, 0), dtype=np.uint64)
+        for j in range(SHINGLE):
+            self.shingles = self.shingles * np.uint64(0x9E3779B97F4A7C15) + words[j:j + len(self.shingles)]
+        self._order: np.ndarray | None = None
+
+    def places(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``order[low:high]`` are the places of each wanted shingle, in ascending order."""
+        if self._order is None:
+            self._order = np.argsort(self.shingles, kind="stable")
+            self._sorted = self.shingles[self._order]
+        return (self._order, np.searchsorted(self._sorted, wanted, "left"),
+                np.searchsorted(self._sorted, wanted, "right"))
+
+
+def _read_texts(part: Texts) -> Iterator[_Text]:
+    words = find_words(part, ALNUM, LOWER)
+    spans = row_spans(words.row, len(part))
+    char = np.r_[0, np.cumsum((part.data & 0xC0) != 0x80)]
+    for row in range(len(part)):
+        own, base = slice(spans[row], spans[row + 1]), char[part.bounds[row]]
+        yield _Text(words.hash[own], char[words.start[own]] - base, char[words.end[own]] - base)
+
+
+def _agreeing(mine: np.ndarray, other: np.ndarray) -> int:
+    """The number of equal words at the start."""
+    n, at, step = min(len(mine), len(other)), 0, 64
+    while at < n:
+        end = min(at + step, n)
+        differ = mine[at:end] != other[at:end]
+        if differ.any():
+            return at + int(differ.argmax())
+        at, step = end, 4 * step
+    return n
+
+
+def _common_runs(mine: _Text, kept: _Text) -> list[tuple[int, int, int]]:
+    """Runs of words that both texts have: the place in each, and the length.
+
+    Where the kept text has a run several times, the place nearest to the last
+    run's continuation counts.
     """
-    for batch in batches:
-        for part in slices(batch.column(2)):
-            words = find_words(part, ALNUM, LOWER)
-            spans = row_spans(words.row, len(part))
-            char = np.r_[0, np.cumsum((part.data & 0xC0) != 0x80)]
-            places = batch.column(3).slice(part.first, len(part))
-            row = np.repeat(np.arange(len(part)), np.diff(places.offsets.to_numpy()))
-            kept, low, high = (x.to_numpy(zero_copy_only=False) for x in places.flatten().flatten())
-            order = np.lexsort((low, kept, row))
-            row, kept, low, high = (x[order] for x in (row, kept, low, high))
-            begin, end = spans[row], spans[row + 1]
-            node = batch.column(1).take(pa.array(part.first + row))
-
-            reached = np.maximum.accumulate(high + begin + kept * len(words.hash))
-            new = np.ones(len(row), dtype=bool)
-            new[1:] = ((row[1:] != row[:-1]) | (kept[1:] != kept[:-1])
-                       | ((low + begin + kept * len(words.hash))[1:] > reached[:-1] + 1))
-            opened = low[np.flatnonzero(new)][np.cumsum(new) - 1] if len(row) else low
-            group = mix(node.to_numpy().view(np.uint64) + mix(opened.astype(_U) + _U(1)))
-
-            short = ((words.hash >> _U(33)) | _U(1)).astype(np.int32)
-            step = np.arange(REACH + 1)
-            before, after = (begin + low)[:, None] - step, (begin + high - 1)[:, None] + step
-            told = [np.where(before >= begin[:, None], short[np.maximum(before, 0)], 0)[:, 1:],
-                    np.where(after < end[:, None], short[np.minimum(after, len(short) - 1)], 0)[:, 1:],
-                    char[words.start[np.maximum(before, begin[:, None])]] - char[part.bounds[row]][:, None],
-                    char[words.end[np.minimum(after, end[:, None] - 1)]] - char[part.bounds[row]][:, None]]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(part.first + row)), node, pa.array(kept > 0),
-                 pa.array(low), pa.array(high), pa.array(group.view(np.int64)),
-                 *(_lists(x.astype(np.int32)) for x in told)],
-                ["doc_id", "node", "kept", "low", "high", "group_id", "before", "after", "starts", "ends"])
-
-
-def _agreeing(mine: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The number of equal words at the start of each row."""
-    differ = np.c_[(mine != other) | (mine == 0), np.ones(len(mine), dtype=bool)]
-    return differ.argmax(axis=1)
-
-
-def _beyond_changes(mine: list[int], other: list[int], at: int,
-                    sizes: tuple[int, int, int]) -> tuple[int, int, tuple[int, int, int]]:
-    """How many words of both texts a passage goes on if changed words don't end it.
-
-    The first ``at`` agree. ``sizes`` are the shingles so far: shared ones, and
-    all of each text. The passage ends where their similarity would be too low.
+    order, low, high = kept.places(mine.shingles)
+    common = np.flatnonzero(high > low)
+    runs: list[tuple[int, int, int]] = []
+    shift = at = 0
+    while at < len(common):
+        i = int(common[at])
+        options = order[low[i]:high[i]]
+        near = int(np.searchsorted(options, i + shift))
+        j = min((int(x) for x in options[max(near - 1, 0):near + 1]), key=lambda x: abs(x - i - shift))
+        back = _agreeing(mine.words[:i][::-1], kept.words[:j][::-1])
+        while runs and runs[-1][0] >= i - back:
+            runs.pop()
+        back = min(back, i - (runs[-1][0] + runs[-1][2])) if runs else back
+        on = _agreeing(mine.words[i:], kept.words[j:])
+        runs.append((i - back, j - back, back + on))
+        shift = j - i
+        at = int(np.searchsorted(common, i + on))
+    return runs
+
+
+def _chains(runs: list[tuple[int, int, int]]) -> Iterator[np.ndarray]:
+    """Runs that follow each other in both texts.
+
+    Short runs that stand elsewhere in the kept text are chance and left out.
     """
-    place: dict[tuple[int, ...], int] = {}
-    for j in range(len(other) - SHINGLE, at - 1, -1):
-        place[tuple(other[j:j + SHINGLE])] = j
-    shared, ours, theirs = sizes
-    best, i, j = (at, at, sizes), at, at
-    while True:
-        jumps = [(a + b, a, b) for a in range(i, len(mine) - SHINGLE + 1) if mine[a + SHINGLE - 1]
-                 and (b := place.get(tuple(mine[a:a + SHINGLE]), -1)) >= j]
-        if not jumps:
-            return best
-        _, a, b = min(jumps)
-        n = SHINGLE
-        while a + n < len(mine) and b + n < len(other) and mine[a + n] == other[b + n] != 0:
-            n += 1
-        shared, ours, theirs = shared + n - SHINGLE + 1, ours + a + n - i, theirs + b + n - j
-        i, j = a + n, b + n
-        if shared >= SIMILARITY * (ours + theirs - shared):
-            best = i, j, (shared, ours, theirs)
-
-
-def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chain: list[tuple[int, int, int]] = []
+    for i, j, n in runs:
+        if chain:
+            last_i, last_j, last_n = chain[-1]
+            ordered = j >= last_j + last_n
+            if n < RUN and not (ordered and abs((j - i) - (last_j - last_i)) <= PARAGRAPH):
+                continue
+            if not ordered:
+                yield np.array(chain)
+                chain = []
+        chain.append((i, j, n))
+    if chain:
+        yield np.array(chain)
+
+
+def _passages(chain: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """The longest passages of a chain that are similar enough: start and end in both texts."""
+    i, j, n = chain.T
+    shared = np.cumsum(n - SHINGLE + 1)
+    # A passage is similar if (1 + s) * shared shingles >= s * those of both texts, which is a
+    # difference of a value at its end and one at its start.
+    ends = (1 + SIMILARITY) * shared - SIMILARITY * (i + j + 2 * (n - SHINGLE + 1))
+    starts = (1 + SIMILARITY) * (shared - n + SHINGLE - 1) - SIMILARITY * (i + j) - 1e-6
+    parts = [(0, len(chain))]
+    while parts:
+        low, high = parts.pop()
+        best = np.maximum.accumulate(ends[low:high][::-1])
+        last = high - 1 - np.searchsorted(best, starts[low:high])
+        first = int((i[last] + n[last] - i[low:high]).argmax())
+        end, first = int(last[first]), low + first
+        yield int(i[first]), int(i[end] + n[end]), int(j[first]), int(j[end] + n[end])
+        parts += [p for p in ((low, first), (end + 1, high)) if p[0] < p[1]]
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kept_id, kept = None, None
     for batch in batches:
-        told = {name: batch.column(name).flatten().to_numpy().reshape(len(batch), -1)
-                for name in ("before", "after", "starts", "ends",
-                             "lead_before", "lead_after", "lead_starts", "lead_ends")}
-        back = _agreeing(told["before"], told["lead_before"])
-        on = _agreeing(told["after"], told["lead_after"])
-        held = batch.column("high").to_numpy() - batch.column("low").to_numpy() + back + on - SHINGLE + 1
-        sizes = [(n, n, n) for n in held.tolist()]
-        lead_back, lead_on = back.copy(), on.copy()
-        # Only words that both texts have somewhere beyond the first change can continue a passage.
-        for side, mine, other in (("after", on, lead_on), ("before", back, lead_back)):
-            for r in np.flatnonzero(mine + SHINGLE < REACH):
-                a, b = told[side][r], told["lead_" + side][r]
-                if len(np.intersect1d(a[mine[r]:], b[mine[r]:])) < SHINGLE:
-                    continue
-                mine[r], other[r], sizes[r] = _beyond_changes(a.tolist(), b.tolist(), int(mine[r]), sizes[r])
-        row = np.arange(len(batch))
+        rows, found = [], []
+        for part in slices(batch.column(2), rows=PAIR_ROWS):
+            for row, mine in enumerate(_read_texts(part), part.first):
+                text = batch.column(3).slice(row, 1)
+                if kept is None or kept_id != text:  # rows of one kept text mostly follow each other
+                    kept_id, kept = text, next(_read_texts(next(slices(text))))
+                for chain in _chains(_common_runs(mine, kept)):
+                    for low, high, kept_low, kept_high in _passages(chain):
+                        if min(high - low, kept_high - kept_low) >= LEAST_WORDS:
+                            rows.append(row)
+                            found.append((mine.start[low], mine.end[high - 1],
+                                          kept.start[kept_low], kept.end[kept_high - 1]))
+        at = pa.array(rows, pa.int64())
+        places = np.array(found, dtype=np.int64).reshape(-1, 4)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("group_id"), batch.column("kept_doc_id"),
-             *(pa.array(x.astype(np.int64)) for x in (
-                 told["starts"][row, back], told["ends"][row, on],
-                 told["lead_starts"][row, lead_back], told["lead_ends"][row, lead_on]))],
-            ["doc_id", "group_id", "kept_doc_id", "start", "end", "kept_start", "kept_end"])
+            [batch.column(0).take(at), batch.column(1).take(at), *map(pa.array, places.T)],
+            ["doc_id", "kept_doc_id", "start", "end", "kept_start", "kept_end"])
+
+
+def _grouped(found: DataFrame) -> DataFrame:
+    """Passages with a group: those whose kept copies overlap or touch in one text."""
+    places = found.select("kept_doc_id", "kept_start", "kept_end").distinct()
+    before = Window.partitionBy("kept_doc_id").orderBy("kept_start", "kept_end").rowsBetween(
+        Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("kept_doc_id").orderBy("kept_start", "kept_end").rowsBetween(
+        Window.unboundedPreceding, 0)
+    opened = F.when(F.coalesce(F.col("kept_start") > F.col("reached") + 1, F.lit(True)), F.col("kept_start"))
+    groups = (places.withColumn("reached", F.max("kept_end").over(before)).withColumn("opened", opened)
+              .select("kept_doc_id", "kept_start", "kept_end",
+                      F.xxhash64("kept_doc_id", F.max("opened").over(so_far)).alias("group_id")).checkpoint())
+    return found.join(broadcast_ids(groups), ["kept_doc_id", "kept_start", "kept_end"])
 
 
 def _within_others(found: DataFrame, stay: DataFrame) -> DataFrame:
@@ -211,46 +220,31 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     document whose copy stays (``kept_doc_id``, the least id) and whether this
     one is to be removed. The rows of a document cover all of what it shares;
     they overlap where parts of a passage have other first documents. Texts of
-    fewer words than a seed, null and empty ones have no rows, nor have
-    passages that only one document repeats; rows that repeat an id count as
-    one document; other columns are ignored.
+    fewer than 20 words, null and empty ones have no rows, nor have passages
+    that only one document repeats; rows that repeat an id count as one
+    document; other columns are ignored.
     """
     spark = docs.sparkSession
     shared_dir(spark)
     ship_package(spark)
-    texts = docs.where("doc_id is not null and text is not null").select(
-        "doc_id", F.xxhash64("doc_id", "text").alias("node"), "text")
+    texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    seeds = texts.mapInArrow(_list_seeds, f"doc_id {kind}, node long, low long, key long")
-    shared = seeds.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    minima = texts.mapInArrow(_list_minima, f"doc_id {kind}, key long")
+    shared = minima.groupBy("key").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last"))
     # Stored first: Spark can split a hot key in a join of two plain inputs, not beside a grouping.
-    shared = shared.where("first != last").select("key", "first").checkpoint()
-    copies = seeds.join(broadcast_ids(shared), "key").checkpoint()
-    leads = copies.where("doc_id = first").groupBy("key").agg(
-        F.min(F.struct("node", "low")).alias("lead")).checkpoint()
-    stretches = (copies.select("key", "node", "low").join(broadcast_ids(leads), "key")
-                 .groupBy("node").agg(F.collect_set(F.struct(
-                     "low", F.col("lead.node").alias("lead"), F.col("lead.low").alias("lead_low"))).alias("seeds"))
-                 .mapInArrow(_join_seeds, "node long, low long, high long, "
-                                          "lead long, lead_low long, lead_high long")
-                 .where("node != lead or low != lead_low").checkpoint())
-
-    places = stretches.select(F.lit(0).cast("long").alias("kept"), "node", "low", "high").union(
-        stretches.select(F.lit(1).cast("long"), "lead", "lead_low", "lead_high")).distinct()
-    places = places.groupBy("node").agg(F.collect_list(F.struct("kept", "low", "high")).alias("places"))
-    around = (texts.join(places, "node").select("doc_id", "node", "text", "places").dropDuplicates(["node"])
-              .mapInArrow(_list_surroundings, f"doc_id {kind}, node long, kept boolean, low long, high long, "
-                                              "group_id long, before array<int>, after array<int>, "
-                                              "starts array<int>, ends array<int>").checkpoint())
-    kept = around.where("kept").select(
-        F.col("node").alias("lead"), F.col("low").alias("lead_low"), F.col("high").alias("lead_high"),
-        "group_id", F.col("doc_id").alias("kept_doc_id"),
-        *(F.col(x).alias(f"lead_{x}") for x in ("before", "after", "starts", "ends")))
-    own = around.where("not kept").drop("kept", "group_id")
-    found = (stretches.join(own, ["node", "low", "high"]).checkpoint()
-             .join(kept, ["lead", "lead_low", "lead_high"])
-             .mapInArrow(_grow, f"doc_id {kind}, group_id long, kept_doc_id {kind}, start long, end long, "
-                                "kept_start long, kept_end long").checkpoint())
+    shared = shared.where("kept_doc_id != last").select("key", "kept_doc_id").checkpoint()
+    pairs = (minima.join(broadcast_ids(shared), "key").where("doc_id != kept_doc_id")
+             .select("doc_id", "kept_doc_id").distinct().checkpoint())
+
+    kept = texts.join(broadcast_ids(pairs.select("kept_doc_id").distinct().checkpoint()),
+                      F.col("doc_id") == F.col("kept_doc_id"), "left_semi")
+    found = (texts.join(broadcast_ids(pairs), "doc_id")
+             .join(kept.select(F.col("doc_id").alias("kept_doc_id"), F.col("text").alias("kept_text")).hint("merge"),
+                   "kept_doc_id")
+             .select("doc_id", "kept_doc_id", "text", "kept_text")
+             .mapInArrow(_compare, f"doc_id {kind}, kept_doc_id {kind}, start long, end long, "
+                                   "kept_start long, kept_end long").checkpoint())
+    found = _grouped(found).checkpoint()
     stay = found.groupBy("group_id", "kept_doc_id").agg(F.min("kept_start").alias("start"),
                                                         F.max("kept_end").alias("end")).checkpoint()
     roots = _within_others(found, stay).checkpoint()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import pairwise
@@ -309,6 +310,46 @@ def test_short_copies_are_shared_passages(spark):
     assert covered == {i: set(range(len(t))) for i, t in texts.items() if i % 100 >= 20}
 
 
+def test_a_passage_goes_on_past_many_changed_words(spark):
+    own = prose(600, 500).split()
+    changed = [f"changed{i}" if i >= 410 and i % 12 == 0 else w for i, w in enumerate(own)]
+    texts = {1: " ".join(own), 2: prose(601, 40) + " " + " ".join(changed)}
+    covered = covered_characters(repeated_passages(documents(spark, texts)).collect())
+    end = texts[2].rindex("changed") - 1  # too few words follow the last change
+    assert covered[2] >= set(range(len(prose(601, 40)) + 1, end))
+    assert len(covered[1]) >= len(" ".join(own[:490]))
+
+
+def test_shared_passages_equal_a_scan_of_all_runs(spark):
+    """Made-up texts of pieces that come from a common stock, some repeated and in any order."""
+    pick = random.Random(5)
+    stock = [prose(800 + n, pick.randint(10, 70)) for n in range(30)]
+    texts = {i: "\n".join(pick.choice(stock) if pick.random() < 0.4 else prose(900 + 20 * i + k, 30)
+                          for k in range(pick.randint(1, 9))) for i in range(60)}
+    holders, places = defaultdict(set), {}
+    for i, text in texts.items():
+        found = list(WORD.finditer(text))
+        places[i] = [(" ".join(m.group() for m in found[k:k + 25]), found[k].start(), found[k + 24].end())
+                     for k in range(len(found) - 24)]
+        for run, _, _ in places[i]:
+            holders[run].add(i)
+    rows = repeated_passages(documents(spark, texts)).collect()
+    covered = covered_characters(rows)
+    for i, runs in places.items():
+        for run, start, end in runs:
+            if min(holders[run]) < i:  # an earlier text keeps it
+                assert covered[i] >= set(range(start, end))
+    stays = {r.doc_id for r in rows if not r.removed}
+    assert {r.kept_doc_id for r in rows} <= stays
+    pieces = Counter(p for t in texts.values() for p in set(t.split("\n")))
+    for i, text in texts.items():
+        at = 0
+        for piece in text.split("\n"):
+            if pieces[piece] == 1:  # but for chance, what no other text has is left alone
+                assert not covered[i] & set(range(at + 6, at + len(piece) - 6)), (i, piece)
+            at += len(piece) + 1
+
+
 def test_bands_miss_less_than_one_near_duplicate_in_a_thousand():
     assert (1 - SIMILARITY ** BAND_ROWS) ** BANDS < 0.001
 
