@@ -233,7 +233,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = minima.groupBy("key").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last"))
     # Stored first: Spark can split a hot key in a join of two plain inputs, not beside a grouping.
     shared = shared.where("kept_doc_id != last").select("key", "kept_doc_id").checkpoint()
-    pairs = (minima.join(broadcast_ids(shared), "key").where("doc_id != kept_doc_id")
+    pairs = (minima.join(shared, "key").where("doc_id != kept_doc_id")
              .select("doc_id", "kept_doc_id").distinct().checkpoint())
 
     kept = texts.join(broadcast_ids(pairs.select("kept_doc_id").distinct().checkpoint()),
