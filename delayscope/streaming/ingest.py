@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from delayscope.operators.enrich import context_risk
 from delayscope.sources.messages import parse_messages
 from delayscope.schemas import EVENT_COLUMNS
-from delayscope.streaming.rolling_stream import _raise_if_failed
+from delayscope.streaming.triggers import raise_if_failed, start_available
 
 
 def parsed_once(messages: DataFrame) -> DataFrame:
@@ -23,8 +23,8 @@ def parsed_once(messages: DataFrame) -> DataFrame:
 
 
 def _append(df: DataFrame, path: str, checkpoint: str):
-    return (df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
+    return start_available(df.sparkSession, df.writeStream.format("parquet").option("path", path)
+                           .option("checkpointLocation", checkpoint).outputMode("append"))
 
 
 def run_decode_stream(messages: DataFrame, events_sink: str, rejects_sink: str, checkpoint: str) -> None:
@@ -35,7 +35,7 @@ def run_decode_stream(messages: DataFrame, events_sink: str, rejects_sink: str,
                  rejects_sink, f"{checkpoint}/rejects")
     q1.awaitTermination()
     q2.awaitTermination()
-    _raise_if_failed(q1, q2)
+    raise_if_failed(q1, q2)
 
 
 def run_enrich_stream(messages: DataFrame, weather_lookup: DataFrame, calendar: DataFrame, watch: DataFrame,
@@ -50,5 +50,5 @@ def run_enrich_stream(messages: DataFrame, weather_lookup: DataFrame, calendar:
         "msg_id", "on_watch", "rush", "weather_lookup", "event_lookup", "risk")
     q = _append(enriched, sink, checkpoint)
     q.awaitTermination()
-    _raise_if_failed(q)
+    raise_if_failed(q)
     return enriched.schema
