@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from delayscope.functions.numeric import confusion_aggs, precision_recall
 from delayscope.plans import reports
-from delayscope.streaming.rolling_stream import _raise_if_failed
+from delayscope.streaming.triggers import raise_if_failed, start_available
 
 
 def _latest_epoch(spark: SparkSession, out: str, before: int | None = None) -> int | None:
@@ -55,10 +55,10 @@ def _publish_first(report: DataFrame, out: str) -> None:
 def _run_complete(scored: DataFrame, count, finish, out: str, checkpoint: str) -> None:
     """Keep ``finish(count(rows))`` published for all rows of the stream so far."""
     _publish_first(finish(count(scored.sparkSession.createDataFrame([], scored.schema))), out)
-    q = (count(scored).writeStream.outputMode("complete").foreachBatch(_publish(finish, out))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q = start_available(scored.sparkSession, count(scored).writeStream.outputMode("complete")
+                        .foreachBatch(_publish(finish, out)).option("checkpointLocation", checkpoint))
     q.awaitTermination()
-    _raise_if_failed(q)
+    raise_if_failed(q)
 
 
 def run_live_overall(scored: DataFrame, out: str, checkpoint: str) -> None:
@@ -89,7 +89,6 @@ def run_live_recent(scored: DataFrame, out: str, checkpoint: str, n: int = repor
         top.write.mode("overwrite").parquet(f"{out}/epoch={batch_id}")
 
     _publish_first(spark.createDataFrame([], scored.schema).select(*cols), out)
-    q = (scored.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    q = start_available(spark, scored.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
     q.awaitTermination()
-    _raise_if_failed(q)
+    raise_if_failed(q)
