@@ -22,7 +22,7 @@ from delayscope.functions.numeric import count_true, round_half_up
 from delayscope.plans import reports
 from delayscope.sources.committed_table import CommittedTable
 from delayscope.streaming.live import read_published
-from delayscope.streaming.rolling_stream import _raise_if_failed
+from delayscope.streaming.triggers import raise_if_failed, start_available
 
 REPORT_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.StructField("position", T.IntegerType()),
                               T.StructField("body", T.StringType())])
@@ -104,7 +104,7 @@ def run_live_dashboard(scored: DataFrame, coords: DataFrame, published: Committe
     if published.read().isEmpty():
         nothing = scored.sparkSession.createDataFrame([], scored.schema)
         published.replace(reports.dashboard_reports(nothing, coords).coalesce(1))
-    query = (scored.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    query = start_available(scored.sparkSession, scored.writeStream.foreachBatch(process)
+                            .option("checkpointLocation", checkpoint))
     query.awaitTermination()
-    _raise_if_failed(query)
+    raise_if_failed(query)
