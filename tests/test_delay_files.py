@@ -34,6 +34,17 @@ def test_files_are_read_by_column_name(spark):
     assert lacking == {5: "Min Delay", 7: "Date, Time, Line, Station, Min Delay"}
 
 
+def test_files_of_one_partition_are_read_by_every_core(spark):
+    text = "Date,Time,Line,Station,Min Delay\n2024-01-05,8:00,Line A,King,1\n"  # made up for the test
+    files = [(2 ** 32 - 1 - i, f"{i}.csv", text) for i in range(20)]
+    table = spark.createDataFrame(files, "file_id long, path string, content string").coalesce(1)
+    out = work_dir(spark, "test")
+    got = score_delay_files(table, out)
+    assert sorted((r.file_id, r.record_no) for r in got.collect()) == sorted((f[0], 1) for f in files)
+    parts = spark.read.parquet(f"{out}/records").select("_metadata.file_name").distinct().count()
+    assert parts > 1
+
+
 def test_spelling_of_stations(spark):
     events = [("KING  Station", True, 4.0), (" king", False, 2.0), ("Café", False, 1.0), ("Station", False, 3.0),
               ("Kings", False, 9.0), (None, False, 9.0), ("  ", False, 9.0)]
