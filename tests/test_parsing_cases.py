@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from delayscope.functions.context import weather_category
+from delayscope.functions.timeparse import hour_key
 from delayscope.sources.calendar import calendar_lookup, calendar_rejects
 from delayscope.sources.delay_log import delay_log_rejects, first_valid_rows, import_delay_log
 from delayscope.sources.messages import decode_messages, encode_events, parse_messages, quarantine_messages
@@ -155,3 +156,12 @@ def test_encode_round_trip(spark, raw):
     a = sorted(decoded.collect())
     b = sorted(back.collect())
     assert a == b
+
+
+@pytest.mark.parametrize("ts, want", [
+    ("2026-03-29 02:30:00", "2026-03-29T02"), ("0999-12-31 23:59:59.5", "0999-12-31T23"),
+    ("+12026-03-09 07:00:00", "12026-03-09T07"), (None, None),
+])
+def test_hour_key(spark, ts, want):
+    row = spark.range(1).select(hour_key(F.lit(ts).cast("timestamp_ntz")).alias("key")).first()
+    assert row.key == want

@@ -31,3 +31,12 @@ def test_only_the_detector_runs_python(spark, small):
     for name in ("message_decode", "batch_zscore", "weather_lookup_refresh", "late_arrivals"):
         p = plan(getattr(jobs, name)(spark, small))
         assert "MapInPandas" not in p and "ArrowEvalPython" not in p and "BatchEvalPython" not in p
+
+
+def test_small_lookup_takes_no_task_per_shuffle_partition(spark):
+    from delayscope.config import broadcast_if_small
+
+    lookup = spark.range(20).repartition(50, "id")
+    read = broadcast_if_small(lookup)
+    assert read.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert sorted(r.id for r in read.collect()) == list(range(20))
