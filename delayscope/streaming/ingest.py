@@ -24,7 +24,7 @@ def parsed_once(messages: DataFrame) -> DataFrame:
 
 def _append(df: DataFrame, path: str, checkpoint: str):
     return start_available(df.sparkSession, df.writeStream.format("parquet").option("path", path)
-                           .option("checkpointLocation", checkpoint).outputMode("append"))
+                           .outputMode("append"), checkpoint)
 
 
 def run_decode_stream(messages: DataFrame, events_sink: str, rejects_sink: str, checkpoint: str) -> None:

@@ -56,7 +56,7 @@ def _run_complete(scored: DataFrame, count, finish, out: str, checkpoint: str) -
     """Keep ``finish(count(rows))`` published for all rows of the stream so far."""
     _publish_first(finish(count(scored.sparkSession.createDataFrame([], scored.schema))), out)
     q = start_available(scored.sparkSession, count(scored).writeStream.outputMode("complete")
-                        .foreachBatch(_publish(finish, out)).option("checkpointLocation", checkpoint))
+                        .foreachBatch(_publish(finish, out)), checkpoint)
     q.awaitTermination()
     raise_if_failed(q)
 
@@ -89,6 +89,6 @@ def run_live_recent(scored: DataFrame, out: str, checkpoint: str, n: int = repor
         top.write.mode("overwrite").parquet(f"{out}/epoch={batch_id}")
 
     _publish_first(spark.createDataFrame([], scored.schema).select(*cols), out)
-    q = start_available(spark, scored.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
+    q = start_available(spark, scored.writeStream.foreachBatch(process), checkpoint)
     q.awaitTermination()
     raise_if_failed(q)

@@ -104,7 +104,6 @@ def run_live_dashboard(scored: DataFrame, coords: DataFrame, published: Committe
     if published.read().isEmpty():
         nothing = scored.sparkSession.createDataFrame([], scored.schema)
         published.replace(reports.dashboard_reports(nothing, coords).coalesce(1))
-    query = start_available(scored.sparkSession, scored.writeStream.foreachBatch(process)
-                            .option("checkpointLocation", checkpoint))
+    query = start_available(scored.sparkSession, scored.writeStream.foreachBatch(process), checkpoint)
     query.awaitTermination()
     raise_if_failed(query)
